@@ -18,10 +18,13 @@ _DATE_LAYOUTS = {
     "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
 }
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _MICROS_PER_SECOND = 1_000_000
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def trim_blanks(text: Column | str) -> Column:
     """``text`` without surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -42,7 +45,7 @@ def strict_date(text: Column | str, patterns: tuple[str, ...] = ("yyyy-MM-dd",))
 
 def ntz_epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(ts) if isinstance(ts, str) else ts)
 
 
 def epoch_millis_in_zone(ts: Column | str, zone: str = "UTC") -> Column:
@@ -70,7 +73,7 @@ def fixed_offset_hour(ts: Column | str, offset: str = "+12:00") -> Column:
     hour_us = 3600 * _MICROS_PER_SECOND
     local_us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) + F.lit(shift_us)
     local_hour_us = F.floor(local_us / hour_us) * hour_us
-    wall = F.timestamp_add("MICROSECOND", local_hour_us, _EPOCH_NTZ)
+    wall = F.timestamp_add("MICROSECOND", local_hour_us, _epoch_ntz())
     return F.struct(
         F.date_format(wall, "yyyy-MM-dd HH").alias("bucket"),
         ((local_hour_us - F.lit(shift_us)) / 1000).cast("bigint").alias("bucket_start_ms"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
 def register_join3(spark: SparkSession, name: str = "join3_nulls") -> str:
@@ -23,15 +24,14 @@ def register_join3(spark: SparkSession, name: str = "join3_nulls") -> str:
     return name
 
 
-@F.pandas_udf("double")
-def _merge_mean(sums: pd.Series, counts: pd.Series) -> float:
-    total = counts.sum()
-    return float(sums.sum() / total) if total else None
-
-
 def register_merge_mean(spark: SparkSession, name: str = "merge_mean") -> str:
     """Register the aggregate ``name(partial_sum, partial_count)`` returning sum/count (null if 0)."""
-    spark.udf.register(name, _merge_mean)
+
+    def merge_mean(sums: pd.Series, counts: pd.Series) -> float:
+        total = counts.sum()
+        return float(sums.sum() / total) if total else None
+
+    spark.udf.register(name, F.pandas_udf(merge_mean, DoubleType()))
     return name
 
 

@@ -63,3 +63,47 @@ def flow_elapsed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.select("id", "begin_time", "end_time", u["seconds"].alias("seconds"),
                         u["days"].alias("days"), u["weeks"].alias("weeks"),
                         u["months"].alias("months"), u["years"].alias("years"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+_SESSIONS_SQL = """
+WITH o AS (SELECT *, lag(end_time) OVER w AS prev_end, row_number() OVER w AS rn FROM flow_records
+           WINDOW w AS (PARTITION BY id ORDER BY begin_time NULLS FIRST, end_time NULLS FIRST, down_flow NULLS FIRST)),
+f AS (SELECT *, CASE WHEN rn = 1 THEN 1
+                     WHEN prev_end IS NOT NULL AND epoch_us(begin_time) - epoch_us(prev_end) > 600000000 THEN 1
+                     ELSE 0 END AS s FROM o),
+g AS (SELECT *, sum(s) OVER (PARTITION BY id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess FROM f),
+sessions AS (SELECT id, sess, min(begin_time) AS begin_time, max(end_time) AS end_time,
+                    sum(down_flow)::BIGINT AS total_down_flow FROM g GROUP BY id, sess)
+"""
+
+FLOW_GAP_SESSIONS_SQL = _SESSIONS_SQL + "SELECT id, begin_time, end_time, total_down_flow FROM sessions"
+
+DEVICE_SESSION_SUMMARY_SQL = _SESSIONS_SQL + """
+SELECT id, count(*)::BIGINT AS sessions, sum(total_down_flow)::BIGINT AS total_down_flow,
+       max(trunc((epoch_us(end_time) - epoch_us(begin_time)) / 1000000.0))::BIGINT AS longest_seconds
+FROM sessions GROUP BY id"""
+
+DEVICE_FLOW_STATS_SQL = """
+SELECT id, count(*)::BIGINT AS intervals, sum(down_flow)::BIGINT AS flow_sum, min(down_flow) AS flow_min,
+       max(down_flow) AS flow_max, avg(down_flow) AS flow_mean
+FROM flow_records GROUP BY id"""
+
+DEVICE_INTERVAL_ROWS_SQL = """
+SELECT id, list({'begin_time': begin_time, 'end_time': end_time, 'down_flow': down_flow}
+                ORDER BY begin_time NULLS FIRST, end_time NULLS FIRST, down_flow NULLS FIRST) AS intervals
+FROM flow_records GROUP BY id"""
+
+FLOW_ELAPSED_UNITS_SQL = """
+WITH e AS (SELECT id, begin_time, end_time,
+                  trunc((epoch_us(end_time) - epoch_us(begin_time)) / 1000000.0)::BIGINT AS seconds,
+                  ((year(end_time) - year(begin_time)) * 12 + month(end_time) - month(begin_time)) * 32
+                    + day(end_time) - day(begin_time)
+                    + ((epoch_us(end_time) - epoch_us(date_trunc('day', end_time)))
+                       - (epoch_us(begin_time) - epoch_us(date_trunc('day', begin_time)))) / 86400000000.0 AS packed
+           FROM flow_records WHERE end_time IS NOT NULL)
+SELECT id, begin_time, end_time, seconds, trunc(seconds / 86400.0)::BIGINT AS days,
+       trunc(trunc(seconds / 86400.0) / 7.0)::BIGINT AS weeks, trunc(packed / 32.0)::BIGINT AS months,
+       trunc(trunc(packed / 32.0) / 12.0)::BIGINT AS years
+FROM e"""

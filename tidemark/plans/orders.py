@@ -176,3 +176,73 @@ def order_cogroup_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     both = left.select("oid", F.col("money").alias("amount")) \
         .unionByName(right.select("oid", F.col("total_money").alias("amount")))
     return both.groupBy("oid").agg(exact_money_sum("amount").alias("amount"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+_ORDER_FIELDS_SQL = """
+WITH j AS (SELECT line, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM order_lines),
+raw AS (SELECT line, coalesce(json_type(j) = 'OBJECT', false) AS valid, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j
+        FROM j),
+parsed AS (SELECT line, valid,
+  CASE WHEN valid AND json_type(j, '$.oid') = 'VARCHAR' THEN j ->> '$.oid' END AS oid,
+  CASE WHEN valid AND json_type(j, '$.cid') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.cid' AS INTEGER) END AS cid,
+  CASE WHEN valid AND json_type(j, '$.money') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j ->> '$.money' AS DOUBLE) END AS money,
+  CASE WHEN valid AND json_type(j, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j ->> '$.longitude' AS DOUBLE) END AS longitude,
+  CASE WHEN valid AND json_type(j, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j ->> '$.latitude' AS DOUBLE) END AS latitude
+  FROM raw),
+orders AS (SELECT row_number() OVER () AS rid, oid, cid, money, longitude, latitude FROM parsed WHERE valid),
+hits AS (SELECT o.rid, min(r.region_id) AS region_id FROM orders o JOIN geo_regions r
+         ON o.longitude >= r.min_lon AND o.longitude < r.max_lon AND o.latitude >= r.min_lat AND o.latitude < r.max_lat
+         GROUP BY o.rid),
+located AS (SELECT o.oid, o.cid, o.money, o.longitude, o.latitude, h.region_id, g.province, g.city
+            FROM orders o LEFT JOIN hits h ON o.rid = h.rid LEFT JOIN geo_regions g ON g.region_id = h.region_id),
+msgs AS (SELECT value ->> '$.oid' AS oid, CAST(value ->> '$.totalMoney' AS DOUBLE) AS total_money
+         FROM (SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS value FROM (
+                 SELECT CASE WHEN coalesce(json_valid(value), false) THEN value END AS j FROM (
+                   SELECT DISTINCT topic, "partition", "offset", value FROM broker_records WHERE topic = 'order_events')))
+         WHERE json_type(value, '$.oid') = 'VARCHAR' AND value ->> '$.oid' <> ''
+           AND json_type(value, '$.totalMoney') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+"""
+
+ORDER_LINES_PARSE_SQL = _ORDER_FIELDS_SQL + "SELECT line, valid, oid, cid, money, longitude, latitude FROM parsed"
+
+ORDER_LINE_REJECTS_SQL = _ORDER_FIELDS_SQL + "SELECT line FROM parsed WHERE NOT valid"
+
+TOP_ORDERS_BY_MONEY_SQL = _ORDER_FIELDS_SQL + \
+    "SELECT oid, money FROM orders WHERE money IS NOT NULL ORDER BY money DESC, oid NULLS LAST LIMIT 10"
+
+ORDER_GEO_ENRICH_SQL = _ORDER_FIELDS_SQL + "SELECT * FROM located"
+
+REVENUE_BY_PROVINCE_SQL = _ORDER_FIELDS_SQL + \
+    "SELECT province, sum(CAST(money AS DECIMAL(38,10)))::DOUBLE AS revenue FROM located GROUP BY province"
+
+REVENUE_BY_CITY_SQL = _ORDER_FIELDS_SQL + """
+SELECT province, city, count(*)::BIGINT AS orders, sum(CAST(money AS DECIMAL(38,10)))::DOUBLE AS revenue
+FROM located GROUP BY province, city"""
+
+UNLOCATED_ORDERS_SQL = _ORDER_FIELDS_SQL + \
+    "SELECT oid, money, longitude, latitude FROM located WHERE region_id IS NULL"
+
+ORDER_PLACE_LABELS_SQL = _ORDER_FIELDS_SQL + "SELECT oid, concat_ws('|', province, city, oid) AS label FROM located"
+
+ORDER_PLACE_LABELS_UDF_SQL = _ORDER_FIELDS_SQL + """
+SELECT oid, coalesce(province, 'null') || '|' || coalesce(city, 'null') || '|' || coalesce(oid, 'null') AS label
+FROM located"""
+
+ORDER_INNER_JOIN_SQL = _ORDER_FIELDS_SQL + \
+    "SELECT o.oid, o.money, m.total_money FROM orders o JOIN msgs m ON o.oid = m.oid"
+
+ORDER_LEFT_JOIN_SQL = _ORDER_FIELDS_SQL + \
+    "SELECT o.oid, o.money, m.total_money FROM orders o LEFT JOIN msgs m ON o.oid = m.oid"
+
+ORDER_COGROUP_SQL = _ORDER_FIELDS_SQL + """
+, l AS (SELECT oid, coalesce(list_sort(list(money) FILTER (WHERE money IS NOT NULL)), []::DOUBLE[]) AS moneys
+        FROM orders GROUP BY oid),
+r AS (SELECT oid, list_sort(list(total_money)) AS totals FROM msgs GROUP BY oid)
+SELECT coalesce(l.oid, r.oid) AS oid, coalesce(l.moneys, []::DOUBLE[]) AS moneys, coalesce(r.totals, []::DOUBLE[]) AS totals
+FROM l FULL JOIN r ON l.oid IS NOT DISTINCT FROM r.oid"""
+
+ORDER_COGROUP_SUM_SQL = _ORDER_FIELDS_SQL + """
+SELECT oid, sum(CAST(amount AS DECIMAL(38,10)))::DOUBLE AS amount FROM (
+  SELECT oid, money AS amount FROM orders UNION ALL SELECT oid, total_money FROM msgs) GROUP BY oid"""

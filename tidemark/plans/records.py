@@ -106,3 +106,38 @@ def start_offsets_from(commits: DataFrame) -> DataFrame:
 def stream_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer's start position per topic and partition from the commit history."""
     return start_offsets_from(read_table(spark, data_dir, "offset_commits"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+_DISTINCT_RECORDS_SQL = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", key, value, ts FROM broker_records),
+words AS (SELECT w AS word FROM (SELECT unnest(string_split(value, ' ')) AS w FROM rec WHERE topic = 'word_lines')
+          WHERE w <> ''),
+wc AS (SELECT word, count(*)::BIGINT AS counts FROM words GROUP BY word)
+"""
+
+WORD_COUNT_SQL = _DISTINCT_RECORDS_SQL + "SELECT word, counts FROM wc ORDER BY counts DESC, word"
+
+TEXT_SINK_PAIRS_SQL = _DISTINCT_RECORDS_SQL + "SELECT '(' || word || ',' || counts || ')' AS value FROM wc"
+
+SENDER_RECORD_COUNTS_SQL = _DISTINCT_RECORDS_SQL + "SELECT key, count(*)::BIGINT AS records FROM rec GROUP BY key"
+
+EARLIEST_RECORDS_SQL = _DISTINCT_RECORDS_SQL + """
+SELECT topic, "partition", "offset", key, value, ts FROM rec ORDER BY ts, topic, "partition", "offset" LIMIT 20"""
+
+PREFIX_LINES_UPPER_SQL = _DISTINCT_RECORDS_SQL + """
+SELECT "partition", "offset", upper(value) AS value FROM rec WHERE topic = 'word_lines' AND starts_with(value, 'qu')"""
+
+RECORDS_PER_UTC12_HOUR_SQL = _DISTINCT_RECORDS_SQL + """
+, b AS (SELECT (floor((epoch_us(ts) + 43200000000) / 3600000000) * 3600000000)::BIGINT AS local_hour_us FROM rec)
+SELECT strftime(make_timestamp(local_hour_us), '%Y-%m-%d %H') AS bucket,
+       ((local_hour_us - 43200000000) // 1000)::BIGINT AS bucket_start_ms, count(*)::BIGINT AS records
+FROM b GROUP BY local_hour_us"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}" for t in TABLE_NAMES)
+
+STREAM_RESUME_OFFSETS_SQL = """
+SELECT app_id, group_id, topic, "partition", max(until_offset) AS start_offset
+FROM offset_commits GROUP BY app_id, group_id, topic, "partition\""""

@@ -59,3 +59,26 @@ def shop_geo_mean_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geometric mean of each shop's amounts, computed in log space (no overflow)."""
     days = shop_days_table(spark, data_dir)
     return days.groupBy("sid").agg(geometric_mean(F.col("money")).alias("geo_mean"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+MONTHLY_CUMULATIVE_SALES_SQL = """
+SELECT sid, mth, mth_sales,
+       (sum(mth_sales) OVER (PARTITION BY sid ORDER BY mth ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
+         AS total_sales
+FROM (SELECT sid, strftime(dt, '%Y-%m') AS mth, sum(money)::BIGINT AS mth_sales FROM shop_days
+      WHERE dt IS NOT NULL AND money IS NOT NULL GROUP BY 1, 2)"""
+
+SHOP_MONEY_FOLD_SQL = "SELECT sid, coalesce(sum(money), 0)::BIGINT AS total FROM shop_days GROUP BY sid"
+
+SHOP_AMOUNT_LISTS_SQL = """
+SELECT sid, coalesce(list_sort(list(money) FILTER (WHERE money IS NOT NULL)), []::INTEGER[]) AS amounts
+FROM shop_days GROUP BY sid"""
+
+SHOP_DAYS_SORTED_SQL = "SELECT sid, dt, money FROM shop_days ORDER BY money DESC NULLS LAST, sid, dt NULLS LAST"
+
+SHOP_GEO_MEAN_MONEY_SQL = """
+SELECT sid, CASE WHEN count(money) = 0 OR min(money) < 0 THEN NULL WHEN min(money) = 0 THEN 0.0
+                 ELSE exp(avg(ln(money))) END AS geo_mean
+FROM shop_days GROUP BY sid"""

@@ -102,3 +102,33 @@ def hit_epoch_millis(spark: SparkSession, data_dir: str, zone: str = "UTC") -> D
     from tidemark.functions.dates import epoch_millis_in_zone
     hits = hits_table(spark, data_dir)
     return hits.select("hit_id", epoch_millis_in_zone("ts", zone).alias("epoch_ms"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+_URL_PARTS_SQL = """
+WITH f AS (SELECT *, string_split(regexp_replace(line, '/+$', ''), '/') AS f FROM url_hits),
+p AS (SELECT *, CASE WHEN len(f) >= 4 AND split_part(f[3], '.', 1) <> '' AND f[4] <> ''
+                     THEN split_part(f[3], '.', 1) END AS subject,
+                CASE WHEN len(f) >= 4 AND split_part(f[3], '.', 1) <> '' AND f[4] <> '' THEN f[4] END AS teacher
+      FROM f),
+ok AS (SELECT * FROM p WHERE subject IS NOT NULL),
+th AS (SELECT subject, teacher, count(*)::BIGINT AS hits FROM ok GROUP BY subject, teacher)
+"""
+
+URL_TOP_TEACHERS_SQL = _URL_PARTS_SQL + """
+SELECT subject, teacher, hits FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject ORDER BY hits DESC, teacher) AS rn FROM th) WHERE rn <= 3"""
+
+SUBJECT_TEACHER_RANKING_SQL = _URL_PARTS_SQL + "SELECT * FROM th ORDER BY subject, hits DESC, teacher"
+
+SUBJECT_DAILY_HITS_SQL = _URL_PARTS_SQL + \
+    "SELECT CAST(ts AS DATE) AS day, subject, count(*)::BIGINT AS hits FROM ok GROUP BY 1, 2"
+
+URL_LINE_REJECTS_SQL = _URL_PARTS_SQL + "SELECT hit_id, line FROM p WHERE subject IS NULL"
+
+HITS_BY_SUBJECT_FOLDERS_SQL = _URL_PARTS_SQL + "SELECT hit_id, ts, subject, teacher FROM ok"
+
+SUBJECT_HIT_COUNTS_CSV_SQL = _URL_PARTS_SQL + "SELECT subject, count(*)::BIGINT AS num FROM ok GROUP BY subject"
+
+HIT_EPOCH_MILLIS_SQL = "SELECT hit_id, floor(epoch_us(ts) / 1000)::BIGINT AS epoch_ms FROM url_hits"

@@ -118,3 +118,39 @@ def user_profile_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("_v")
     return users.select("name", integer_field(v, "$.profile.level", "int").alias("level"),
                         array_size(v, "$.profile.tags").alias("tags_count"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+_USER_FIELDS_SQL = """
+WITH j AS (SELECT CASE WHEN coalesce(json_valid(line), false) THEN line END AS line FROM user_lines),
+raw AS (SELECT line FROM j WHERE json_type(line) = 'OBJECT'),
+users AS (SELECT line,
+  CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN line ->> '$.name' END AS name,
+  CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT') THEN try_cast(line ->> '$.age' AS BIGINT) END AS age,
+  CASE WHEN json_type(line, '$.fw') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(line ->> '$.fw' AS DOUBLE) END AS fw,
+  CASE WHEN json_type(line, '$.gender') = 'VARCHAR' THEN line ->> '$.gender' END AS gender,
+  CASE WHEN json_type(line, '$.area') = 'VARCHAR' THEN line ->> '$.area' END AS area
+  FROM raw)
+"""
+
+USER_JSON_CLEANSE_SQL = _USER_FIELDS_SQL + "SELECT name, age, fw, gender FROM users"
+
+JSON_SINK_SINGLE_FILE_SQL = USER_JSON_CLEANSE_SQL
+
+MEAN_FW_BY_GENDER_SQL = _USER_FIELDS_SQL + \
+    "SELECT gender, count(*)::BIGINT AS users, avg(fw) AS mean_fw FROM users GROUP BY gender"
+
+MEAN_AGE_BY_AREA_SQL = _USER_FIELDS_SQL + \
+    "SELECT area, count(age)::BIGINT AS ages, avg(age) AS mean_age FROM users GROUP BY area"
+
+USER_AREA_NAMES_SQL = _USER_FIELDS_SQL + """
+SELECT u.name, u.area, coalesce(c.name, '未知') AS province FROM users u LEFT JOIN area_codes c ON u.area = c.code"""
+
+USER_PROFILE_LEVELS_SQL = _USER_FIELDS_SQL + """
+SELECT name,
+  CASE WHEN json_type(line, '$.profile') = 'OBJECT' AND json_type(line, '$.profile.level') IN ('BIGINT', 'UBIGINT')
+       THEN try_cast(line ->> '$.profile.level' AS INTEGER) END AS level,
+  CASE WHEN json_type(line, '$.profile') = 'OBJECT' AND json_type(line, '$.profile.tags') = 'ARRAY'
+       THEN CAST(json_array_length(line, '$.profile.tags') AS INTEGER) END AS tags_count
+FROM users"""
