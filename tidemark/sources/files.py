@@ -86,3 +86,38 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).orc(path)
+
+
+# --- line-oriented records ------------------------------------------------------------
+
+def split_first_fields(lines: DataFrame, names: tuple[str, str], line: str = "value",
+                       sep: str = ",") -> DataFrame:
+    """Split delimited lines into two text columns, keeping spaces and case.
+
+    The first column is the text before the first ``sep``; the second the text between
+    the first and second ``sep``, null when the line has none. A short line never
+    fails the job.
+    """
+    parts = F.split(F.col(line), sep.replace("\\", "\\\\").replace("|", "\\|").replace(".", "\\."))
+    return lines.select(F.get(parts, 0).alias(names[0]), F.get(parts, 1).alias(names[1]))
+
+
+def read_user_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines users with a corrupt-record column, one row per non-blank line.
+
+    A line that is one complete JSON object gives its typed fields (a missing or
+    wrongly typed field is null) and a null ``corrupt_record``; any other line keeps
+    its text in ``corrupt_record`` with every other column null.
+    """
+    from tidemark.functions.json_fields import integer_field, number_field, parse_object, string_field
+
+    lines = read_text_lines(spark, path).where(F.trim(F.col("value"), F.lit(" \t\r\n\f")) != "")
+    parsed = lines.select("value", parse_object("value").alias("_v"))
+    v = F.col("_v")
+    return parsed.select(
+        F.when(v.isNull(), F.col("value")).alias("corrupt_record"),
+        string_field(v, "$.name").alias("name"),
+        integer_field(v, "$.age", "bigint").alias("age"),
+        number_field(v, "$.fw").alias("fw"),
+        string_field(v, "$.gender").alias("gender"),
+        string_field(v, "$.area").alias("area"))
