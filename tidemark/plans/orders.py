@@ -246,3 +246,26 @@ FROM l FULL JOIN r ON l.oid IS NOT DISTINCT FROM r.oid"""
 ORDER_COGROUP_SUM_SQL = _ORDER_FIELDS_SQL + """
 SELECT oid, sum(CAST(amount AS DECIMAL(38,10)))::DOUBLE AS amount FROM (
   SELECT oid, money AS amount FROM orders UNION ALL SELECT oid, total_money FROM msgs) GROUP BY oid"""
+
+
+def order_geo_enrich_external(spark: SparkSession, data_dir: str,
+                              client_factory=None, max_regions: int = 100_000) -> DataFrame:
+    """Province and city of every parsed order from an external resolver.
+
+    The resolver is opened once per partition of distinct points and its answers are
+    joined back, so each point is resolved once however many orders share it. By
+    default a local client over the region boxes stands in for a geocoding service.
+    """
+    from tidemark.operators.enrich import box_region_client_factory, enrich_distinct_keys
+    from tidemark.session import fits_in_broadcast
+
+    if client_factory is None:
+        regions = regions_table(spark, data_dir)
+        if not fits_in_broadcast(regions, max_regions):
+            raise ValueError(f"more than {max_regions} regions for the stand-in resolver")
+        client_factory = box_region_client_factory([tuple(r) for r in regions.select(
+            "region_id", "province", "city", "min_lon", "min_lat", "max_lon", "max_lat").collect()])
+    orders = valid_orders(spark, data_dir)
+    answers = "longitude DOUBLE, latitude DOUBLE, province STRING, city STRING"
+    return enrich_distinct_keys(orders, ["longitude", "latitude"], client_factory, answers) \
+        .select("oid", "cid", "money", "longitude", "latitude", "province", "city")
