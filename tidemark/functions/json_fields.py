@@ -18,9 +18,14 @@ _FRACTION_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
 
 
 def parse_object(text: Column | str) -> Column:
-    """VARIANT of ``text`` when it is one JSON object (surrounding blanks allowed), else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    """VARIANT of ``text`` when it is one JSON object (surrounding blanks allowed), else null.
+
+    Text that starts with '{' and ends with '}' (blanks aside) and parses as JSON is an
+    object; other text is rejected before it is parsed, including an object followed
+    by more text, which the parser alone would accept.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"), F.try_parse_json(t))
 
 
 def _kind(v: Column, path: str) -> Column:

@@ -141,11 +141,13 @@ def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct order_events records whose value is a JSON object with a non-empty string
     oid and a numeric totalMoney: (oid, total_money)."""
     records = read_table(spark, data_dir, "broker_records").where(F.col("topic") == "order_events")
-    parsed = distinct_records(records.select("topic", "partition", "offset", "value")) \
-        .select(parse_object("value").alias("_v"))
-    msgs = parsed.select(string_field(F.col("_v"), "$.oid").alias("oid"),
+    parsed = records.select("topic", "partition", "offset", parse_object("value").alias("_v"))
+    msgs = parsed.select("topic", "partition", "offset",
+                         string_field(F.col("_v"), "$.oid").alias("oid"),
                          number_field(F.col("_v"), "$.totalMoney").alias("total_money"))
-    return msgs.where((F.col("oid") != "") & F.col("total_money").isNotNull())
+    # Parsed before de-duplication, so only the small parsed columns are shuffled.
+    valid = msgs.where((F.col("oid") != "") & F.col("total_money").isNotNull())
+    return distinct_records(valid).select("oid", "total_money")
 
 
 def _order_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import fixed_offset_hour
 from tidemark.functions.text import space_tokens
-from tidemark.operators.ranking import top_k
-from tidemark.operators.records import RECORD_KEY, distinct_records
+from tidemark.operators.records import RECORD_KEY, distinct_records, first_records
 from tidemark.session import new_run_dir
 from tidemark.sources import files
 from tidemark.sources.tables import TABLE_NAMES, read_table
@@ -59,9 +58,7 @@ def sender_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_records(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct records by broker time, then topic, partition, offset."""
-    records = distinct_records(records_table(spark, data_dir))
-    return top_k(records, [F.col("ts").asc(), F.col("topic").asc(), F.col("partition").asc(),
-                           F.col("offset").asc()], n) \
+    return first_records(records_table(spark, data_dir), n) \
         .select("topic", "partition", "offset", "key", "value", "ts")
 
 
