@@ -9,7 +9,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidemark.operators.runs import day_runs, gap_sessions, summarize_sessions
+from tidemark.operators.runs import day_runs, gap_sessions
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 BASE = dt.datetime(2024, 1, 1)
@@ -53,7 +53,7 @@ def test_gap_sessions_match_brute_force(spark, raw, chunk):
             for k, b, e, f in raw]
     rows = rows + rows[: len(rows) // 3]  # repeated rows
     df = spark.createDataFrame(rows, "id bigint, begin_time timestamp_ntz, end_time timestamp_ntz, down_flow bigint")
-    got = summarize_sessions(gap_sessions(df, gap_seconds=600, chunk_seconds=chunk)).drop("session")
+    got = gap_sessions(df, gap_seconds=600, chunk_seconds=chunk)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_sessions(rows, 600)
 
 

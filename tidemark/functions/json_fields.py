@@ -25,7 +25,8 @@ def parse_object(text: Column | str) -> Column:
     by more text, which the parser alone would accept.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"), F.try_parse_json(t))
+    core = F.trim(t, F.lit(" \t\r\n"))
+    return F.when(core.startswith("{") & core.endswith("}"), F.try_parse_json(t))
 
 
 def _kind(v: Column, path: str) -> Column:

@@ -28,18 +28,23 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
                   right_value: str, left_out: str, right_out: str) -> DataFrame:
     """Every key of either side with the sorted non-null values of each side.
 
-    A null key is a group of its own. A side where the key is absent gives an empty
-    list, never null.
+    Both sides are tagged and unioned, equal (key, side, value) rows are counted with
+    a partial aggregate, and one aggregation by key builds both lists, so there is no
+    join. A null key is a group of its own. A side where the key is absent gives an
+    empty list, never null.
     """
-    lv = sorted_value_lists(left, key, left_value, left_out)
-    rv = sorted_value_lists(right, key, right_value, right_out)
-    joined = lv.alias("l").join(rv.alias("r"), F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")), "full")
-    empty = F.array().cast(lv.schema[left_out].dataType)
-    empty_r = F.array().cast(rv.schema[right_out].dataType)
-    return joined.select(
-        F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")).alias(key),
-        F.coalesce(F.col(f"l.{left_out}"), empty).alias(left_out),
-        F.coalesce(F.col(f"r.{right_out}"), empty_r).alias(right_out))
+    vtype = left.schema[left_value].dataType
+    both = (left.select(F.col(key), F.lit(0).alias("_side"), F.col(left_value).cast(vtype).alias("_v"))
+            .unionByName(right.select(F.col(key), F.lit(1).alias("_side"), F.col(right_value).cast(vtype).alias("_v"))))
+    counted = both.groupBy(key, "_side", "_v").agg(F.count(F.lit(1)).alias("_n"))
+
+    def side_list(side: int):
+        run = F.when((F.col("_side") == side) & F.col("_v").isNotNull(),
+                     F.struct(F.col("_v").alias("v"), F.col("_n").alias("n")))
+        return F.flatten(F.transform(F.sort_array(F.collect_list(run)),
+                                     lambda r: F.array_repeat(r["v"], r["n"].cast("int"))))
+
+    return counted.groupBy(key).agg(side_list(0).alias(left_out), side_list(1).alias(right_out))
 
 
 def lookup_with_default(df: DataFrame, dim: DataFrame, df_key: str, dim_key: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import elapsed_units
-from tidemark.operators.runs import gap_sessions, summarize_sessions
+from tidemark.operators.runs import gap_sessions
 from tidemark.sources.tables import read_table
 
 
@@ -15,13 +15,12 @@ def flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_from(flows: DataFrame, gap_seconds: int = 600, chunk_seconds: int = 3600) -> DataFrame:
-    labelled = gap_sessions(flows, "id", "begin_time", "end_time", "down_flow", gap_seconds, chunk_seconds)
-    return summarize_sessions(labelled, "id", "begin_time", "end_time", "down_flow")
+    return gap_sessions(flows, "id", "begin_time", "end_time", "down_flow", gap_seconds, chunk_seconds)
 
 
 def flow_gap_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
     """Each device's intervals merged into sessions split by gaps over ``gap_seconds``."""
-    return sessions_from(flow_table(spark, data_dir), gap_seconds).drop("session")
+    return sessions_from(flow_table(spark, data_dir), gap_seconds)
 
 
 def device_session_summary(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:

@@ -145,9 +145,10 @@ def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = parsed.select("topic", "partition", "offset",
                          string_field(F.col("_v"), "$.oid").alias("oid"),
                          number_field(F.col("_v"), "$.totalMoney").alias("total_money"))
-    # Parsed before de-duplication, so only the small parsed columns are shuffled.
-    valid = msgs.where((F.col("oid") != "") & F.col("total_money").isNotNull())
-    return distinct_records(valid).select("oid", "total_money")
+    # Parsed before de-duplication, so only the small parsed columns are shuffled; the
+    # validity filter sits above the de-duplication, so each value is parsed once.
+    distinct = distinct_records(msgs)
+    return distinct.where((F.col("oid") != "") & F.col("total_money").isNotNull()).select("oid", "total_money")
 
 
 def _order_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
