@@ -120,6 +120,14 @@ def user_profile_levels(spark: SparkSession, data_dir: str) -> DataFrame:
                         array_size(v, "$.profile.tags").alias("tags_count"))
 
 
+def user_line_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """User lines that are not one complete JSON object, written to a quarantine table and
+    read back; together with the cleansed rows they cover every line once."""
+    out = quarantine_dir or new_run_dir(spark, "user_line_rejects")
+    lines = user_lines_table(spark, data_dir)
+    files.write_parquet(lines.where(parse_object("line").isNull()).select("line"), out)
+    return spark.read.schema("line STRING").parquet(out)
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 
 _USER_FIELDS_SQL = """
@@ -154,3 +162,7 @@ SELECT name,
   CASE WHEN json_type(line, '$.profile') = 'OBJECT' AND json_type(line, '$.profile.tags') = 'ARRAY'
        THEN CAST(json_array_length(line, '$.profile.tags') AS INTEGER) END AS tags_count
 FROM users"""
+
+USER_LINE_REJECTS_SQL = """
+SELECT line FROM user_lines
+WHERE NOT coalesce(json_type(CASE WHEN coalesce(json_valid(line), false) THEN line END) = 'OBJECT', false)"""
