@@ -32,6 +32,14 @@ def test_recorded_login_streaks(spark, tables):
                    ("guid02", 3, D(2018, 3, 1), D(2018, 3, 3))]
 
 
+def test_sql_views_give_the_same_streaks(spark, tables, data_root):
+    import os
+    d = tables(login_days=LOGINS)
+    assert sorted(logins.login_streaks_sql(spark, d).collect()) == sorted(logins.login_streaks(spark, d).collect())
+    odd = os.path.join(data_root, "odd")
+    assert sorted(logins.login_streaks_sql(spark, odd).collect()) == sorted(logins.login_streaks(spark, odd).collect())
+
+
 def test_recorded_lead_gaps(spark, tables):
     d = tables(login_days=LOGINS)
     got = sorted(tuple(r) for r in logins.login_lead_gaps(spark, d).collect())

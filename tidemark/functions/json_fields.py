@@ -57,3 +57,15 @@ def array_size(v: Column, path: str) -> Column:
     """Number of elements of the JSON array at ``path``; null when it is not an array."""
     return F.when(_kind(v, path).startswith("ARRAY<"),
                   F.size(F.try_variant_get(v, path, "array<variant>")))
+
+
+def evaluate_once(df, keep: list[str], columns: dict[str, Column]):
+    """``df`` projected to ``keep`` plus computed ``columns``, each evaluated once per row.
+
+    Catalyst moves a filter below the projection that defines the columns it uses and
+    substitutes their expressions, so a filter on a parsed JSON field would parse the
+    text a second time. A one-element ``inline`` is a generator, which filters are not
+    pushed through, so the parse runs once and later filters read its result.
+    """
+    fields = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(fields)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_fields import integer_field, number_field, parse_object, string_field
+from tidemark.functions.json_fields import evaluate_once, integer_field, number_field, parse_object, string_field
 from tidemark.functions.udfs import register_join3
 from tidemark.operators.keyed import cogroup_lists
 from tidemark.operators.records import distinct_records
@@ -33,13 +33,13 @@ def parse_order_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Every input line with ``valid`` and the typed order fields (all null when invalid)."""
     parsed = lines.select(F.col(line).alias("line"), parse_object(line).alias("_v"))
     v = F.col("_v")
-    return parsed.select(
-        "line", v.isNotNull().alias("valid"),
-        string_field(v, "$.oid").alias("oid"),
-        integer_field(v, "$.cid", "int").alias("cid"),
-        number_field(v, "$.money").alias("money"),
-        number_field(v, "$.longitude").alias("longitude"),
-        number_field(v, "$.latitude").alias("latitude"))
+    return evaluate_once(parsed, ["line"], {
+        "valid": v.isNotNull(),
+        "oid": string_field(v, "$.oid"),
+        "cid": integer_field(v, "$.cid", "int"),
+        "money": number_field(v, "$.money"),
+        "longitude": number_field(v, "$.longitude"),
+        "latitude": number_field(v, "$.latitude")})
 
 
 def order_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +142,12 @@ def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     oid and a numeric totalMoney: (oid, total_money)."""
     records = read_table(spark, data_dir, "broker_records").where(F.col("topic") == "order_events")
     parsed = records.select("topic", "partition", "offset", parse_object("value").alias("_v"))
-    msgs = parsed.select("topic", "partition", "offset",
-                         string_field(F.col("_v"), "$.oid").alias("oid"),
-                         number_field(F.col("_v"), "$.totalMoney").alias("total_money"))
-    # Parsed before de-duplication, so only the small parsed columns are shuffled; the
-    # validity filter sits above the de-duplication, so each value is parsed once.
-    distinct = distinct_records(msgs)
-    return distinct.where((F.col("oid") != "") & F.col("total_money").isNotNull()).select("oid", "total_money")
+    msgs = evaluate_once(parsed, ["topic", "partition", "offset"], {
+        "oid": string_field(F.col("_v"), "$.oid"),
+        "total_money": number_field(F.col("_v"), "$.totalMoney")})
+    # Parsed before de-duplication, so only the small parsed columns are shuffled.
+    valid = msgs.where((F.col("oid") != "") & F.col("total_money").isNotNull())
+    return distinct_records(valid).select("oid", "total_money")
 
 
 def _order_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

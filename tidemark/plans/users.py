@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_fields import array_size, integer_field, number_field, parse_object, string_field
+from tidemark.functions.json_fields import (array_size, evaluate_once, integer_field, number_field, parse_object,
+                                             string_field)
 from tidemark.functions.udfs import mean_from_sum_count, register_merge_mean
 from tidemark.operators.keyed import lookup_with_default
 from tidemark.session import new_run_dir
@@ -28,15 +29,15 @@ def user_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_user_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Typed user fields of the lines that are JSON objects, plus ``_v`` (the parsed VARIANT)."""
-    parsed = lines.select(parse_object(line).alias("_v")).where(F.col("_v").isNotNull())
+    parsed = lines.select(parse_object(line).alias("_v"))
     v = F.col("_v")
-    return parsed.select(
-        "_v",
-        string_field(v, "$.name").alias("name"),
-        integer_field(v, "$.age", "bigint").alias("age"),
-        number_field(v, "$.fw").alias("fw"),
-        string_field(v, "$.gender").alias("gender"),
-        string_field(v, "$.area").alias("area"))
+    typed = evaluate_once(parsed, ["_v"], {
+        "name": string_field(v, "$.name"),
+        "age": integer_field(v, "$.age", "bigint"),
+        "fw": number_field(v, "$.fw"),
+        "gender": string_field(v, "$.gender"),
+        "area": string_field(v, "$.area")})
+    return typed.where(F.col("_v").isNotNull())
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:

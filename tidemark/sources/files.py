@@ -109,15 +109,15 @@ def read_user_json_lines(spark: SparkSession, path: str) -> DataFrame:
     wrongly typed field is null) and a null ``corrupt_record``; any other line keeps
     its text in ``corrupt_record`` with every other column null.
     """
-    from tidemark.functions.json_fields import integer_field, number_field, parse_object, string_field
+    from tidemark.functions.json_fields import evaluate_once, integer_field, number_field, parse_object, string_field
 
     lines = read_text_lines(spark, path).where(F.trim(F.col("value"), F.lit(" \t\r\n\f")) != "")
     parsed = lines.select("value", parse_object("value").alias("_v"))
     v = F.col("_v")
-    return parsed.select(
-        F.when(v.isNull(), F.col("value")).alias("corrupt_record"),
-        string_field(v, "$.name").alias("name"),
-        integer_field(v, "$.age", "bigint").alias("age"),
-        number_field(v, "$.fw").alias("fw"),
-        string_field(v, "$.gender").alias("gender"),
-        string_field(v, "$.area").alias("area"))
+    return evaluate_once(parsed, [], {
+        "corrupt_record": F.when(v.isNull(), F.col("value")),
+        "name": string_field(v, "$.name"),
+        "age": integer_field(v, "$.age", "bigint"),
+        "fw": number_field(v, "$.fw"),
+        "gender": string_field(v, "$.gender"),
+        "area": string_field(v, "$.area")})
