@@ -1,4 +1,4 @@
-"""Every query that has a reference SQL statement returns the same rows as DuckDB."""
+"""Every query that has an equivalent SQL statement returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def _cases():
 
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("mod,query,sql", list(_cases()))
-def test_matches_reference_sql(spark, data_root, folder, mod, query, sql):
+def test_matches_equivalent_sql(spark, data_root, folder, mod, query, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} is missing")

@@ -29,8 +29,7 @@ def enrich_distinct_keys(df: DataFrame, keys: list[str], client_factory: Callabl
     ``answer_schema`` (DDL of keys and answers); it is closed with ``client.close()``.
     Rows with a null key get null answers.
     """
-    distinct = df.select(*keys).where(F.lit(True) if not keys else
-                                      _all_not_null(keys)).distinct()
+    distinct = df.select(*keys).where(_all_not_null(keys)).distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()

@@ -64,7 +64,7 @@ def flow_elapsed_units(spark: SparkSession, data_dir: str) -> DataFrame:
                         u["months"].alias("months"), u["years"].alias("years"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 _SESSIONS_SQL = """
 WITH o AS (SELECT *, lag(end_time) OVER w AS prev_end, row_number() OVER w AS rn FROM flow_records

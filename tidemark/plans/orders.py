@@ -180,7 +180,7 @@ def order_cogroup_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("oid").agg(exact_money_sum("amount").alias("amount"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 _ORDER_FIELDS_SQL = """
 WITH j AS (SELECT line, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM order_lines),

@@ -105,7 +105,7 @@ def stream_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_offsets_from(read_table(spark, data_dir, "offset_commits"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 _DISTINCT_RECORDS_SQL = """
 WITH rec AS (SELECT DISTINCT topic, "partition", "offset", key, value, ts FROM broker_records),

@@ -61,7 +61,7 @@ def shop_geo_mean_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.groupBy("sid").agg(geometric_mean(F.col("money")).alias("geo_mean"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 MONTHLY_CUMULATIVE_SALES_SQL = """
 SELECT sid, mth, mth_sales,

@@ -64,7 +64,7 @@ def save_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.schema(schema).parquet(twice)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 PARQUET_ROUNDTRIP_SQL = "SELECT id, begin_time, end_time, down_flow FROM flow_records"
 

@@ -104,7 +104,7 @@ def hit_epoch_millis(spark: SparkSession, data_dir: str, zone: str = "UTC") -> D
     return hits.select("hit_id", epoch_millis_in_zone("ts", zone).alias("epoch_ms"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 _URL_PARTS_SQL = """
 WITH f AS (SELECT *, string_split(regexp_replace(line, '/+$', ''), '/') AS f FROM url_hits),

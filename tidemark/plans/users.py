@@ -129,7 +129,7 @@ def user_line_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str |
     files.write_parquet(lines.where(parse_object("line").isNull()).select("line"), out)
     return spark.read.schema("line STRING").parquet(out)
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 _USER_FIELDS_SQL = """
 WITH j AS (SELECT CASE WHEN coalesce(json_valid(line), false) THEN line END AS line FROM user_lines),
