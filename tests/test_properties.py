@@ -87,3 +87,29 @@ def test_day_runs_match_brute_force(spark, raw):
     assert got == brute_runs(pairs)
     # Law: run lengths add up to the number of distinct (key, day) pairs.
     assert sum(r[1] for r in got) == len({p for p in pairs if p[1] is not None})
+
+
+shop_row = st.tuples(st.sampled_from(["SH-1", "SH-1", "SH-1", " sh-2", "SH-3"]),
+                     st.one_of(st.none(), st.integers(0, 700)),
+                     st.one_of(st.none(), st.integers(-500, 5000)))
+
+
+@SETTINGS
+@given(st.lists(shop_row, min_size=1, max_size=60), st.integers(1, 7))
+def test_running_totals_end_at_the_shop_sum(spark, raw, parts):
+    from tidemark.plans.shops import monthly_cumulative_from
+    base = dt.date(2023, 1, 1)
+    rows = [(s, None if d is None else base + dt.timedelta(days=d), m) for s, d, m in raw]
+    df = spark.createDataFrame(rows, "sid string, dt date, money int")
+    a = sorted(tuple(r) for r in monthly_cumulative_from(df).collect())
+    b = sorted(tuple(r) for r in monthly_cumulative_from(df.repartition(parts)).collect())
+    assert a == b  # the result does not depend on how the input is partitioned
+    last = {}
+    for sid, mth, _, total in a:
+        if sid not in last or mth > last[sid][0]:
+            last[sid] = (mth, total)
+    sums = defaultdict(int)
+    for s, d, m in rows:
+        if d is not None and m is not None:
+            sums[s] += m
+    assert {s: t for s, (_, t) in last.items()} == dict(sums)

@@ -14,7 +14,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC session zone, UI off.
+    """A session with the settings the jobs assume: AQE on, UTC session zone, UI off,
+    RocksDB state for streams.
 
     On a cluster pass ``master=None`` and size ``shuffle_partitions`` to the data
     (roughly input bytes / 128 MB); AQE coalesces small partitions and splits skewed ones.
@@ -31,6 +32,11 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (record de-duplication keys, running totals) lives in RocksDB on
+        # local disk and is checkpointed with change logs, so it is not bounded by memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
