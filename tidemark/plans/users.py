@@ -22,6 +22,9 @@ from tidemark.sources.tables import read_table
 
 USER_COLUMNS = "name STRING, age BIGINT, fw DOUBLE, gender STRING"
 
+# Province name given to unknown, empty or missing area codes ("unknown").
+UNKNOWN_PROVINCE = "未知"
+
 
 def user_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_lines")
@@ -105,7 +108,7 @@ def mean_age_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.groupBy("area").agg(F.count("age").alias("ages"), mean_from_sum_count(F.col("age")).alias("mean_age"))
 
 
-def user_area_names(spark: SparkSession, data_dir: str, default: str = "未知") -> DataFrame:
+def user_area_names(spark: SparkSession, data_dir: str, default: str = UNKNOWN_PROVINCE) -> DataFrame:
     """Each user's area code replaced by its province name; unknown, empty or null codes get ``default``."""
     users = parse_user_lines(user_lines_table(spark, data_dir)).select("name", "area")
     codes = read_table(spark, data_dir, "area_codes")
