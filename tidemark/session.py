@@ -44,6 +44,26 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of input, to pass to :func:`build_session`.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a task's
+    share of a sort or aggregation fits in executor memory and spills rarely; AQE
+    starts from that many shuffle partitions, merges small ones and splits skewed
+    join partitions above five times the median.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and the tables jobs write.
 
