@@ -113,3 +113,46 @@ def test_running_totals_end_at_the_shop_sum(spark, raw, parts):
         if d is not None and m is not None:
             sums[s] += m
     assert {s: t for s, (_, t) in last.items()} == dict(sums)
+
+
+box = st.tuples(st.integers(-6, 6), st.integers(-6, 6), st.integers(1, 5), st.integers(1, 5))
+coord = st.one_of(st.none(), st.integers(-16, 24).map(lambda v: v / 2))
+
+
+@SETTINGS
+@given(st.lists(box, min_size=1, max_size=8), st.lists(st.tuples(coord, coord), min_size=1, max_size=40),
+       st.sampled_from([0.5, 1.0, 3.0]))
+def test_region_lookup_matches_brute_force(spark, boxes, points, cell):
+    from tidemark.operators.regions import locate
+    regions = [(i + 1, f"P{i % 3}", f"C{i}", float(x), float(y), float(x + w), float(y + h))
+               for i, (x, y, w, h) in enumerate(boxes)]
+    rdf = spark.createDataFrame(regions, "region_id int, province string, city string, min_lon double, "
+                                         "min_lat double, max_lon double, max_lat double")
+    pdf = spark.createDataFrame(points + points[:3], "longitude double, latitude double")
+    got = sorted((tuple(r) for r in locate(pdf, rdf, cell_degrees=cell)
+                  .select("longitude", "latitude", "region_id").collect()), key=repr)
+
+    def brute(x, y):
+        if x is None or y is None:
+            return None
+        ids = [r[0] for r in regions if r[3] <= x < r[5] and r[4] <= y < r[6]]
+        return min(ids) if ids else None
+
+    assert got == sorted(((x, y, brute(x, y)) for x, y in points + points[:3]), key=repr)
+
+
+pair = st.tuples(st.one_of(st.none(), st.sampled_from(["k1", "k2", "k3"])),
+                 st.one_of(st.none(), st.integers(-3, 3).map(float)))
+
+
+@SETTINGS
+@given(st.lists(pair, max_size=30), st.lists(pair, max_size=30))
+def test_cogroup_lists_match_brute_force(spark, left, right):
+    from tidemark.operators.keyed import cogroup_lists
+    ldf = spark.createDataFrame(left or [(None, None)], "k string, v double").limit(len(left))
+    rdf = spark.createDataFrame(right or [(None, None)], "k string, v double").limit(len(right))
+    got = {r.k: (r.a, r.b) for r in cogroup_lists(ldf, rdf, "k", "v", "v", "a", "b").collect()}
+    keys = {k for k, _ in left} | {k for k, _ in right}
+    want = {k: (sorted(v for kk, v in left if kk == k and v is not None),
+                sorted(v for kk, v in right if kk == k and v is not None)) for k in keys}
+    assert got == want
