@@ -69,10 +69,11 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write JSON lines. ``single_file`` merges the output into one data file.
 
-    ``single_file`` funnels every row through one task; use it only for results that
-    are known to be small.
+    ``single_file`` shuffles the finished rows to one task that writes the file; the
+    work before it stays parallel (``repartition(1)``, not ``coalesce(1)``, which would
+    run the whole upstream plan in that one task). Use it for result-sized tables.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).json(path)
 
 
