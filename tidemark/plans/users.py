@@ -170,3 +170,6 @@ FROM users"""
 USER_LINE_REJECTS_SQL = """
 SELECT line FROM user_lines
 WHERE NOT coalesce(json_type(CASE WHEN coalesce(json_valid(line), false) THEN line END) = 'OBJECT', false)"""
+
+LOAD_STAMP_USERS_SQL = _USER_FIELDS_SQL + """
+SELECT name, age, fw, gender, current_date AS load_date, strftime(current_date, '%Y-%m') AS load_month FROM users"""
