@@ -1,4 +1,4 @@
-"""Small hand-built inputs with known answers, including the originally recorded outputs."""
+"""Small hand-built inputs with known answers."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ LOGINS = (
 )
 
 
-def test_recorded_login_streaks(spark, tables):
+def test_known_login_streaks(spark, tables):
     d = tables(login_days=LOGINS)
     got = sorted(tuple(r) for r in logins.login_streaks(spark, d).collect())
     assert got == [("guid01", 3, D(2018, 2, 28), D(2018, 3, 2)), ("guid01", 4, D(2018, 3, 4), D(2018, 3, 7)),
@@ -40,7 +40,7 @@ def test_sql_views_give_the_same_streaks(spark, tables, data_root):
     assert sorted(logins.login_streaks_sql(spark, odd).collect()) == sorted(logins.login_streaks(spark, odd).collect())
 
 
-def test_recorded_lead_gaps(spark, tables):
+def test_known_lead_gaps(spark, tables):
     d = tables(login_days=LOGINS)
     got = sorted(tuple(r) for r in logins.login_lead_gaps(spark, d).collect())
     assert got == [("guid01", D(2018, 3, 1), D(2018, 3, 4), 3), ("guid01", D(2018, 3, 2), D(2018, 3, 5), 3),
@@ -79,7 +79,7 @@ TEACHERS = {"bigdata": {"laozhao": 539, "laosun": 324, "laoduan": 144, "laolong"
             "php": {"laowang": 187, "laoli": 144, "laowu": 131}}
 
 
-def test_recorded_top_teachers(spark, tables):
+def test_known_top_teachers(spark, tables):
     hits, i = [], 0
     for subject, teachers in TEACHERS.items():
         for teacher, n in teachers.items():
@@ -140,7 +140,7 @@ def test_shop_folds_lists_and_geo_mean(spark, tables):
     assert math.isclose(gm["big"], math.exp(sum(math.log(v) for v in range(1, 22)) / 21))
 
 
-def test_recorded_geo_mean_one_to_nine(spark):
+def test_known_geo_mean_one_to_nine(spark):
     from tidemark.functions.udfs import geometric_mean
     got = spark.range(1, 10).agg(geometric_mean(F.col("id"))).first()[0]
     assert math.isclose(got, 4.147166274396913, rel_tol=1e-12)
@@ -174,7 +174,7 @@ def test_elapsed_units(spark, tables):
     assert 3 not in got
 
 
-def test_recorded_keyed_pairs(spark):
+def test_known_keyed_pairs(spark):
     left = spark.createDataFrame([("tom", 1), ("tom", 2), ("jerry", 3), ("kitty", 2)], "k string, v int")
     right = spark.createDataFrame([("tom", 1), ("jerry", 3), ("shuke", 2)], "k string, w int")
     inner = sorted(tuple(r) for r in left.join(right, "k").collect())
@@ -187,7 +187,7 @@ def test_recorded_keyed_pairs(spark):
     assert sums == {"tom": 4, "jerry": 6, "kitty": 2, "shuke": 2}
 
 
-def test_recorded_group_sizes_and_top_k(spark):
+def test_known_group_sizes_and_top_k(spark):
     words = spark.createDataFrame([(w,) for w in ["spark"] * 4 + ["kafka"] * 4 + ["flink"] * 3 + ["hadoop"] * 2
                                    + ["hive"] * 2 + ["hbase"]], "w string")
     lists = {r.w: len(r.vs) for r in sorted_value_lists(words.withColumn("v", F.lit(1)), "w", "v", "vs").collect()}
