@@ -12,14 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV options that keep values unchanged in a write/read round trip: RFC 4180 quote
-# doubling, no trimming, empty unquoted field = null, empty quoted field = "".
+# doubling, no trimming, null as an empty unquoted field. An empty string is written
+# as "" (CSV_EMPTY_WRITE) and a quoted empty field reads back as an empty string.
+CSV_EMPTY_WRITE = {"emptyValue": '""'}
+# Spark reads a quoted empty field as null when nullValue is empty, so readers take it
+# as this marker (a NUL character, absent from text data) and turn it back into "".
+_EMPTY_MARK = "\u0000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in df.schema.fields])
 CSV_EXACT = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -32,22 +43,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV whose first line names the columns; every column is text."""
-    return spark.read.options(header="true", **CSV_EXACT).csv(path)
+    return _restore_empty(spark.read.options(header="true", emptyValue=_EMPTY_MARK, **CSV_EXACT).csv(path))
 
 
 def read_csv_infer(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and types inferred from the data (one extra pass)."""
-    return spark.read.options(header="true", inferSchema="true", dateFormat="yyyy-MM-dd",
-                              **CSV_EXACT).csv(path)
+    return _restore_empty(spark.read.options(header="true", inferSchema="true", dateFormat="yyyy-MM-dd",
+                                             emptyValue=_EMPTY_MARK, **CSV_EXACT).csv(path))
 
 
 def read_csv_schema(spark: SparkSession, path: str, schema: str,
                     timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Headerless CSV read with declared column names and types; nothing is inferred."""
-    return (spark.read.schema(schema)
-            .options(header="false", mode="FAILFAST", timestampNTZFormat=timestamp_format,
-                     timestampFormat=timestamp_format, **CSV_EXACT)
-            .csv(path))
+    return _restore_empty(spark.read.schema(schema)
+                          .options(header="false", mode="FAILFAST", timestampNTZFormat=timestamp_format,
+                                   timestampFormat=timestamp_format, emptyValue=_EMPTY_MARK, **CSV_EXACT)
+                          .csv(path))
 
 
 # --- writers -----------------------------------------------------------------------
@@ -62,7 +73,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
     """Write CSV with exact round-trip options; ``header`` adds a line of column names."""
     (df.write.mode(mode)
      .options(header=str(header).lower(), timestampNTZFormat=timestamp_format,
-              timestampFormat=timestamp_format, dateFormat="yyyy-MM-dd", **CSV_EXACT)
+              timestampFormat=timestamp_format, dateFormat="yyyy-MM-dd", **CSV_EXACT, **CSV_EMPTY_WRITE)
      .csv(path))
 
 
