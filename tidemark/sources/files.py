@@ -37,8 +37,11 @@ CSV_EXACT = {
 # --- readers -----------------------------------------------------------------------
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, ``value`` without its terminator; empty lines are kept."""
-    return spark.read.text(path)
+    """One row per line, ``value`` without its terminator; empty lines are kept.
+
+    Lines end at '\n' only, so a carriage return inside a value is kept.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
@@ -65,7 +68,7 @@ def read_csv_schema(spark: SparkSession, path: str, schema: str,
 
 def write_text(df: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
     """Write one text line per row."""
-    df.select(line.alias("value")).write.mode(mode).text(path)
+    df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
