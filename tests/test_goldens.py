@@ -283,3 +283,12 @@ def test_utc12_buckets(spark, tables):
     r = records.records_per_utc12_hour(spark, d).first()
     assert (r.bucket, r.records) == ("2025-01-01 00", 1)
     assert r.bucket_start_ms == int(dt.datetime(2024, 12, 31, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def test_hour_text_round_trip(spark, tables):
+    from tidemark.functions.dates import hour_text_epoch_millis
+    ts = [dt.datetime(2024, m, d, h, 17, tzinfo=dt.timezone.utc) for m, d, h in [(1, 1, 0), (2, 29, 11), (12, 31, 23)]]
+    d = tables(broker_records=[_rec("word_lines", 0, i, "x", ts=t) for i, t in enumerate(ts)])
+    rows = records.records_per_utc12_hour(spark, d)
+    back = rows.select("bucket_start_ms", hour_text_epoch_millis("bucket").alias("again")).collect()
+    assert all(r.bucket_start_ms == r.again for r in back) and len(back) == 3

@@ -80,6 +80,20 @@ def fixed_offset_hour(ts: Column | str, offset: str = "+12:00") -> Column:
     )
 
 
+def hour_text_epoch_millis(text: Column | str, offset: str = "+12:00") -> Column:
+    """Epoch milliseconds of a local hour written 'yyyy-MM-dd HH' at a fixed UTC offset;
+    null when the text is not such an hour. The inverse of :func:`fixed_offset_hour`.
+
+    The day and hour are read separately, so the session time zone never applies.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])$")
+    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    hour = F.substring(t, 12, 2).try_cast("int")
+    seconds = F.unix_date(day).cast("bigint") * 86400 + hour * 3600 - F.lit(offset_seconds(offset))
+    return F.when(ok, seconds * 1000)
+
+
 def elapsed_units(begin: Column | str, end: Column | str) -> Column:
     """STRUCT<seconds, days, weeks, months, years> from ``begin`` to ``end`` (TIMESTAMP_NTZ).
 
