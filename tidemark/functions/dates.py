@@ -44,8 +44,23 @@ def strict_date(text: Column | str, patterns: tuple[str, ...] = ("yyyy-MM-dd",))
 
 
 def ntz_epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read as UTC.
+
+    Built from the date, hour, minute and seconds fields, which never consult the
+    session time zone (timestamp differences on TIMESTAMP_NTZ do, for wall times that
+    fall in a daylight-saving gap of that zone).
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.date_part(F.lit("SECOND"), c)  # DECIMAL(8,6): seconds with fraction
+    return (F.unix_date(c.cast("date")).cast("bigint") * (86_400 * _MICROS_PER_SECOND)
+            + F.hour(c).cast("bigint") * (3_600 * _MICROS_PER_SECOND)
+            + F.minute(c).cast("bigint") * (60 * _MICROS_PER_SECOND)
+            + (seconds * _MICROS_PER_SECOND).cast("bigint"))
+
+
+def ntz_micros_between(begin: Column | str, end: Column | str) -> Column:
+    """Signed microseconds from ``begin`` to ``end`` (TIMESTAMP_NTZ), zone-independent."""
+    return ntz_epoch_micros(end) - ntz_epoch_micros(begin)
 
 
 def epoch_millis_in_zone(ts: Column | str, zone: str = "UTC") -> Column:
@@ -73,9 +88,10 @@ def fixed_offset_hour(ts: Column | str, offset: str = "+12:00") -> Column:
     hour_us = 3600 * _MICROS_PER_SECOND
     local_us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) + F.lit(shift_us)
     local_hour_us = F.floor(local_us / hour_us) * hour_us
-    wall = F.timestamp_add("MICROSECOND", local_hour_us, _epoch_ntz())
+    day = F.date_from_unix_date(F.floor(local_hour_us / (24 * hour_us)).cast("int"))
+    hour = F.pmod(F.floor(local_hour_us / hour_us), 24)
     return F.struct(
-        F.date_format(wall, "yyyy-MM-dd HH").alias("bucket"),
+        F.format_string("%s %02d", day.cast("string"), hour.cast("int")).alias("bucket"),
         ((local_hour_us - F.lit(shift_us)) / 1000).cast("bigint").alias("bucket_start_ms"),
     )
 
@@ -103,14 +119,14 @@ def elapsed_units(begin: Column | str, end: Column | str) -> Column:
     """
     b = F.col(begin) if isinstance(begin, str) else begin
     e = F.col(end) if isinstance(end, str) else end
-    micros = F.timestamp_diff("MICROSECOND", b, e)
+    micros = ntz_micros_between(b, e)
     seconds = (micros / _MICROS_PER_SECOND).cast("bigint")  # the cast truncates toward zero
     days = (seconds / 86400).cast("bigint")
     weeks = (days / 7).cast("bigint")
 
     def tod_seconds(c: Column) -> Column:
-        return (F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)).cast("double") \
-            + (F.timestamp_diff("MICROSECOND", F.date_trunc("second", c), c) / 1e6)
+        # Time of day in seconds, fraction included, from the wall-clock value itself.
+        return F.pmod(ntz_epoch_micros(c), F.lit(86_400 * _MICROS_PER_SECOND)) / 1e6
 
     packed = (
         ((F.year(e) - F.year(b)) * 12 + (F.month(e) - F.month(b))) * 32

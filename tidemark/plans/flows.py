@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import elapsed_units
+from tidemark.functions.dates import elapsed_units, ntz_micros_between
 from tidemark.operators.runs import gap_sessions
 from tidemark.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def flow_gap_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 600
 def device_session_summary(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
     """Per device: number of sessions, total flow and the longest session span in seconds."""
     sessions = sessions_from(flow_table(spark, data_dir), gap_seconds)
-    span = (F.timestamp_diff("MICROSECOND", F.col("begin_time"), F.col("end_time")) / 1_000_000).cast("bigint")
+    span = (ntz_micros_between("begin_time", "end_time") / 1_000_000).cast("bigint")
     return sessions.groupBy("id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("total_down_flow").alias("total_down_flow"),
