@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.json_fields import evaluate_once, integer_field, number_field, parse_object, string_field
 from tidemark.functions.udfs import register_join3
 from tidemark.operators.keyed import cogroup_lists
-from tidemark.operators.records import distinct_records
 from tidemark.operators.regions import locate
 from tidemark.operators.ranking import top_k
 from tidemark.session import new_run_dir
@@ -145,9 +144,11 @@ def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = evaluate_once(parsed, ["topic", "partition", "offset"], {
         "oid": string_field(F.col("_v"), "$.oid"),
         "total_money": number_field(F.col("_v"), "$.totalMoney")})
-    # Parsed before de-duplication, so only the small parsed columns are shuffled.
+    # Parsed before de-duplication, so only the small parsed columns are shuffled. Copies
+    # of a record are identical rows, so a hash distinct over (position, parsed fields)
+    # keeps one row per position.
     valid = msgs.where((F.col("oid") != "") & F.col("total_money").isNotNull())
-    return distinct_records(valid).select("oid", "total_money")
+    return valid.distinct().select("oid", "total_money")
 
 
 def _order_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
