@@ -73,7 +73,7 @@ def order_line_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str |
     """Lines that are not one complete JSON object, written to a quarantine table and read back."""
     out = quarantine_dir or new_run_dir(spark, "order_line_rejects")
     rejects = parse_order_lines(order_lines_table(spark, data_dir)).where(~F.col("valid")).select("line")
-    files.write_parquet(rejects, out)
+    files.write_parquet(rejects, out, mode="errorifexists")
     return spark.read.schema("line STRING").parquet(out)
 
 

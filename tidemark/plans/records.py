@@ -46,7 +46,7 @@ def text_sink_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Word counts written as text lines ``(word,count)`` and read back."""
     out = out_dir or new_run_dir(spark, "word_count_text")
     counts = word_counts_from(distinct_topic_records(spark, data_dir, WORD_TOPIC).select("value"))
-    files.write_text(counts, F.format_string("(%s,%d)", F.col("word"), F.col("counts")), out)
+    files.write_text(counts, F.format_string("(%s,%d)", F.col("word"), F.col("counts")), out, mode="errorifexists")
     return files.read_text_lines(spark, out)
 
 

@@ -71,7 +71,7 @@ def rejected_lines(hits: DataFrame) -> DataFrame:
 def url_line_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Hits whose line does not parse, written to a quarantine table and read back."""
     out = quarantine_dir or new_run_dir(spark, "url_line_rejects")
-    files.write_parquet(rejected_lines(hits_table(spark, data_dir)), out)
+    files.write_parquet(rejected_lines(hits_table(spark, data_dir)), out, mode="errorifexists")
     return spark.read.schema("hit_id BIGINT, line STRING").parquet(out)
 
 
@@ -83,7 +83,7 @@ def hits_by_subject_folders(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out = out_dir or new_run_dir(spark, "hits_by_subject")
     hits = parsed_hits(hits_table(spark, data_dir)).select("hit_id", "ts", "teacher", "subject")
-    files.write_parquet(hits, out, partition_by=["subject"])
+    files.write_parquet(hits, out, mode="errorifexists", partition_by=["subject"])
     back = spark.read.schema("hit_id BIGINT, ts TIMESTAMP_NTZ, teacher STRING, subject STRING").parquet(out)
     return back.select("hit_id", "ts", "subject", "teacher")
 
@@ -93,7 +93,7 @@ def subject_hit_counts_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or new_run_dir(spark, "subject_hit_counts")
     counts = parsed_hits(hits_table(spark, data_dir).select("line")) \
         .groupBy("subject").agg(F.count(F.lit(1)).alias("num"))
-    files.write_csv(counts, out, header=False)
+    files.write_csv(counts, out, header=False, mode="errorifexists")
     return files.read_csv_schema(spark, out, "subject STRING, num BIGINT")
 
 

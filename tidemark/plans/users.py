@@ -57,8 +57,8 @@ def user_json_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "user_json_cleanse")
     users = clean_users(spark, data_dir)
     files.write_parquet(users, f"{out}/parquet", mode="overwrite")
-    files.write_orc(users, f"{out}/orc")
-    files.write_json(users, f"{out}/json")
+    files.write_orc(users, f"{out}/orc", mode="errorifexists")
+    files.write_json(users, f"{out}/json", mode="errorifexists")
     return spark.read.schema(USER_COLUMNS).parquet(f"{out}/parquet")
 
 
@@ -129,7 +129,7 @@ def user_line_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str |
     read back; together with the cleansed rows they cover every line once."""
     out = quarantine_dir or new_run_dir(spark, "user_line_rejects")
     lines = user_lines_table(spark, data_dir)
-    files.write_parquet(lines.where(parse_object("line").isNull()).select("line"), out)
+    files.write_parquet(lines.where(parse_object("line").isNull()).select("line"), out, mode="errorifexists")
     return spark.read.schema("line STRING").parquet(out)
 
 # --- the same results as DuckDB SQL, used by the tests --------------------------------------

@@ -1,5 +1,8 @@
 """File sources and sinks: text, CSV, JSON, Parquet and ORC, with explicit options.
 
+Writers fail when the target folder exists unless a caller asks for another save mode,
+so a folder passed in is never replaced by accident.
+
 Readers take declared schemas wherever the layout is known (inference costs an
 extra pass over the data and can change types between runs). Writers keep values
 byte for byte: CSV leading and trailing blanks are preserved, and text sinks get
@@ -66,12 +69,12 @@ def read_csv_schema(spark: SparkSession, path: str, schema: str,
 
 # --- writers -----------------------------------------------------------------------
 
-def write_text(df: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row."""
     df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
               timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
     """Write CSV with exact round-trip options; ``header`` adds a line of column names."""
     (df.write.mode(mode)
@@ -80,7 +83,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
      .csv(path))
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write JSON lines. ``single_file`` merges the output into one data file.
 
     ``single_file`` shuffles the finished rows to one task that writes the file; the
@@ -91,7 +94,7 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite", single_file: b
     out.write.mode(mode).json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     w = df.write.mode(mode)
     if partition_by:
@@ -99,7 +102,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
 
