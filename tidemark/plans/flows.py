@@ -18,14 +18,20 @@ def sessions_from(flows: DataFrame, gap_seconds: int = 600, chunk_seconds: int =
     return gap_sessions(flows, "id", "begin_time", "end_time", "down_flow", gap_seconds, chunk_seconds)
 
 
-def flow_gap_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
-    """Each device's intervals merged into sessions split by gaps over ``gap_seconds``."""
-    return sessions_from(flow_table(spark, data_dir), gap_seconds)
+def flow_gap_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 600,
+                      chunk_seconds: int = 3600) -> DataFrame:
+    """Each device's intervals merged into sessions split by gaps over ``gap_seconds``.
+
+    ``chunk_seconds`` sets how much of one device's time line one task sorts; lower it
+    when a single device produces more rows per hour than a task should hold.
+    """
+    return sessions_from(flow_table(spark, data_dir), gap_seconds, chunk_seconds)
 
 
-def device_session_summary(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
+def device_session_summary(spark: SparkSession, data_dir: str, gap_seconds: int = 600,
+                           chunk_seconds: int = 3600) -> DataFrame:
     """Per device: number of sessions, total flow and the longest session span in seconds."""
-    sessions = sessions_from(flow_table(spark, data_dir), gap_seconds)
+    sessions = sessions_from(flow_table(spark, data_dir), gap_seconds, chunk_seconds)
     span = (ntz_micros_between("begin_time", "end_time") / 1_000_000).cast("bigint")
     return sessions.groupBy("id").agg(
         F.count(F.lit(1)).alias("sessions"),
