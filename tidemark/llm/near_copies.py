@@ -8,9 +8,10 @@ rules only:
 2. If two sets link, then in any common order of the n-grams they share several among the
    first third of each. A first pass in hash order keeps the documents that share enough.
 3. Among those, n-grams are ordered from rare to common, and documents that share one of
-   the first quarter are compared. In each list the first document is compared with the
-   rest; then only documents that are not yet connected are compared with each other, so a
-   large group of copies costs one comparison per member, not one per pair.
+   the first quarter are compared. In each round a list's largest connected group sends one
+   member to meet the documents outside it, another one each time. What is still apart in
+   the end is compared pair by pair, so a large group of copies costs a few comparisons per
+   member, and no link is left out.
 4. A comparison is cut along the n-gram order: each fragment counts its own overlap, and
    the partial counts are summed per pair.
 """
@@ -30,7 +31,9 @@ from tidemark.llm.rolling import Stretches, joined_bytes, mixed
 WORDS = 5
 SHARE = 75            # least intersection, in hundredths of the union
 EXTRA = 12            # the first pass looks at n/EXTRA n-grams beyond the quarter it must
-FRAGMENTS = 16
+FRAGMENTS = 4
+ROUNDS = 2            # of comparisons with single members
+MEMBERS = 4           # different members that a group sends out in a round, over all lists
 SLICE = 256           # documents hashed at a time
 
 _BLANK = np.zeros(256, bool)
@@ -164,16 +167,22 @@ def _links(docs: DataFrame, near: DataFrame) -> DataFrame:
     lists = written(shared.withColumn("place", place + F.col("size") - held).where(F.col("place") <= first)
                     .select("gram", "id", "size", "place"), "lists")
 
-    heads = lists.groupBy("gram").agg(F.min_by("id", F.xxhash64("id")).alias("a"))
-    tried = written(lists.join(heads, "gram").where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
-    links = written(_compared(tried, parts), "links")
-    labelled = lists.join(components(links), F.col("id") == F.col("node"), "left").select(
-        "gram", "id", "size", "place", F.coalesce("label", "id").alias("label"))
-    # Lists that still hold several components: the largest one meets the rest, and the rest each other.
-    counts = labelled.groupBy("gram", "label").count()
-    largest = counts.groupBy("gram").agg(F.max_by("label", F.struct("count", "label")).alias("main"),
-                                         F.count("*").alias("n")).where("n > 1").drop("n")
-    open_lists = written(labelled.join(largest, "gram"), "open-lists")
+    nothing = sets.sparkSession.createDataFrame([], parts.select(
+        F.col("id").alias("a"), F.col("id").alias("b")).schema)
+    tried, links = nothing, nothing
+    for turn in range(ROUNDS + 1):
+        labelled = lists.join(components(links), F.col("id") == F.col("node"), "left").select(
+            "gram", "id", "size", "place", F.coalesce("label", "id").alias("label"))
+        largest = labelled.groupBy("gram", "label").count().groupBy("gram").agg(
+            F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
+        open_lists = written(labelled.join(largest.where("n > 1").drop("n"), "gram"), "open-lists")
+        if turn == ROUNDS:
+            break
+        draw = F.xxhash64("id", F.pmod("gram", F.lit(MEMBERS)), F.lit(turn))
+        sent = open_lists.where("label = main").groupBy("gram").agg(F.min_by("id", draw).alias("a"))
+        pairs = written(open_lists.where("label != main").join(sent, "gram").select("a", F.col("id").alias("b"))
+                        .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried, links = tried.union(pairs), links.union(written(_compared(pairs, parts), "links"))
     right = open_lists.where("label != main").select(
         "gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "place", "label")])
     # Beyond the shared n-gram and those before it in the shorter prefix, both can share at
