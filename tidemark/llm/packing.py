@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import numbered, read_table
+from tidemark.llm.common import numbered, read_table, written
 
 LENGTH = 4096
 STEP = 16              # remainders are packed as if rounded up to a multiple of this
 END_OF_DOCUMENT = 2
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 1_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -174,7 +174,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str | None = None) -> DataFr
     A null text is an empty one and still has its end mark. Rows that repeat an id are
     packed one by one.
     """
-    return pack_pieces(document_pieces(docs, tokenizer_json or read_tokenizer()))
+    # Written first, as ranking the pieces reads them twice.
+    return pack_pieces(written(document_pieces(docs, tokenizer_json or read_tokenizer()), "pieces"))
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
