@@ -9,7 +9,7 @@ keeps a flexible model from fitting the few positives by heart.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,28 +28,27 @@ FOLDS = 5              # fold 0 is held out
 _WORDS = re.compile(r"\w+")
 
 
-def words_of(text: str | None) -> set[str]:
-    return set(_WORDS.findall(text.lower())) if text else set()
+def words_of(text: str | None) -> list[int]:
+    """Hashes of a text's distinct words."""
+    return [zlib.crc32(word.encode()) for word in set(_WORDS.findall(text.lower()))] if text else []
 
 
-def fit_nnpu(positive: list[set[str]], unlabelled: list[set[str]], prior: float) -> dict[str, float]:
-    """Word weights of a logistic model; the key "" holds the intercept.
+def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> dict[int, float]:
+    """Word weights of a logistic model over documents as word hashes; the key -1 is the intercept.
 
     Only words that the two samples use differently beyond chance have a weight.
     Minimises the non-negative risk prior * R_p(+) + max(0, R_u(-) - prior * R_p(-)) with Adam.
     """
     docs = positive + unlabelled
-    toxic, plain = (Counter(word for doc in part for word in doc) for part in (positive, unlabelled))
-    names = []
-    for word in sorted(toxic.keys() | plain.keys()):
-        share = (toxic[word] + plain[word]) / len(docs)
-        error = np.sqrt(share * (1 - share) * (1 / len(positive) + 1 / len(unlabelled)))
-        if abs(toxic[word] / len(positive) - plain[word] / len(unlabelled)) > EVIDENCE * error:
-            names.append(word)
-    column = {word: i for i, word in enumerate(names)}
-    held = [[column[word] for word in doc if word in column] for doc in docs]
-    row = np.repeat(np.arange(len(docs)), [len(h) for h in held])
-    word = np.fromiter((i for h in held for i in h), np.int64, len(row))
+    names, word = np.unique(np.concatenate(docs), return_inverse=True)
+    row = np.repeat(np.arange(len(docs)), [len(doc) for doc in docs])
+    toxic = np.bincount(word[row < len(positive)], minlength=len(names))
+    both = np.bincount(word, minlength=len(names))
+    share = both / len(docs)
+    error = np.sqrt(share * (1 - share) * (1 / len(positive) + 1 / len(unlabelled)))
+    telling = np.abs(toxic / len(positive) - (both - toxic) / len(unlabelled)) > EVIDENCE * error
+    held = telling[word]
+    row, word, names = row[held], (np.cumsum(telling) - 1)[word[held]], names[telling]
     is_positive = np.arange(len(docs)) < len(positive)
     weights = np.zeros(len(names) + 1)
     weights[-1] = np.log(prior / (1 - prior))
@@ -68,7 +67,7 @@ def fit_nnpu(positive: list[set[str]], unlabelled: list[set[str]], prior: float)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
         weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return {**{name: float(w) for name, w in zip(names, weights) if w}, "": float(weights[-1])}
+    return {**dict(zip(names.tolist(), weights.tolist())), -1: float(weights[-1])}
 
 
 def _fold(doc_id: Column) -> Column:
@@ -80,7 +79,7 @@ def _word_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"words": [sorted(words_of(text)) for text in batch["text"]]})
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
+def learn(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
     """A model from the documents outside fold 0 and their ``toxic`` labels.
 
     The samples are the first documents in the order of a hash of their ids, and copies in
@@ -92,26 +91,26 @@ def learn(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = learning.agg(F.avg("toxic")).first()[0]
 
-    def sample(ids: DataFrame, most: int) -> list[set[str]]:
+    def sample(ids: DataFrame, most: int) -> list[np.ndarray]:
         chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumnRenamed("doc_id", "_id")
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"), "left_semi")
-        found = texts.select("text").mapInPandas(_word_sets, "words array<string>").toPandas()
-        return [set(words) for words in sorted({tuple(words) for words in found["words"]})]
+        found = texts.select("text").mapInPandas(_word_sets, "words array<long>").toPandas()
+        return [np.frombuffer(words, np.int64) for words in sorted({w.tobytes() for w in found["words"]})]
 
     if not prior:
-        return {"": -30.0}
+        return {-1: -30.0}
     positive = sample(learning.where("toxic = 1").select("doc_id"), POSITIVES)
     unlabelled = sample(docs.where(_fold(F.col("doc_id")) != 0).select("doc_id"), UNLABELLED)
     if not positive or not unlabelled:
-        return {"": -30.0}
+        return {-1: -30.0}
     return fit_nnpu(positive, unlabelled, min(float(prior), 0.99))
 
 
-def toxicity(text: Column, model: dict[str, float]) -> Column:
+def toxicity(text: Column, model: dict[int, float]) -> Column:
     """The score, 0 to 1, of whole texts; a null text scores as an empty one."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        known, base = model.get, model[""]
+        known, base = model.get, model[-1]
         z = np.array([base + sum(known(word, 0.0) for word in words_of(text)) for text in texts])
         return pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
