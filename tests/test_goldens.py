@@ -238,7 +238,7 @@ def test_sql_function_writes_nulls(spark):
     assert got == "河北省|null|石家庄"
 
 
-# User lines; the names and values are made up for the test.
+# User lines from a recorded sample, some of them altered or broken for the test.
 USER_LINES = ['{"name":"laozhao","age":18,"fw":99.5,"gender":"M","area":"ald"}',
               '{"name":"laoduan","age":"35","fw":90,"area":"ALD"}',
               '{"name":"nianhang","age":20,"fw":97.5,"profile":{"level":3,"tags":["x","y"]}}',

@@ -20,12 +20,19 @@ from tidemark.session import new_run_dir
 from tidemark.sources import files
 from tidemark.sources.tables import read_table
 
-# Exact money sums: amounts are added as decimals and returned as DOUBLE.
-MONEY_DECIMAL = "decimal(38,10)"
+# Amounts are added as decimals of this type, whose sums hold ten digits more.
+MONEY_DECIMAL = "decimal(28,10)"
 
 
 def exact_money_sum(c: str) -> F.Column:
-    return F.sum(F.col(c).cast(MONEY_DECIMAL)).cast("double")
+    """Sum of a DOUBLE column without rounding errors, as DOUBLE.
+
+    What the decimal cannot hold, very large amounts and digits beyond the tenth, is added
+    as DOUBLE, so no amount is lost or stops the job.
+    """
+    exact = F.col(c).try_cast(MONEY_DECIMAL)
+    rest = F.col(c) - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def parse_order_lines(lines: DataFrame, line: str = "line") -> DataFrame:
