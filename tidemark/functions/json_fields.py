@@ -26,7 +26,13 @@ def parse_object(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     core = F.trim(t, F.lit(" \t\r\n"))
-    return F.when(core.startswith("{") & core.endswith("}"), F.try_parse_json(t))
+    # The parser stops after the first value. In a list before a closing mark, text that
+    # holds anything else is no longer valid, or puts another value in the mark's place.
+    listed = F.try_parse_json(F.concat(F.lit("["), core, F.lit(',"end"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == "end"
+    last = F.try_variant_get(listed, "$[2]", "string").isNull()
+    return F.when(core.startswith("{") & core.endswith("}") & alone & last,
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _kind(v: Column, path: str) -> Column:
