@@ -94,8 +94,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
     def sample(ids: DataFrame, most: int) -> list[np.ndarray]:
         chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumnRenamed("doc_id", "_id")
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"), "left_semi")
-        found = texts.select("text").mapInPandas(_word_sets, "words array<long>").toPandas()
-        return [np.frombuffer(words, np.int64) for words in sorted({w.tobytes() for w in found["words"]})]
+        found = texts.select("text").mapInPandas(_word_sets, "words array<long>").toArrow()
+        return [np.frombuffer(words, np.int64) for words in sorted(
+            {words.values.to_numpy().tobytes() for words in found["words"]})]
 
     if not prior:
         return {-1: -30.0}
