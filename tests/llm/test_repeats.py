@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import by_id
@@ -28,7 +29,11 @@ def test_suffix_order():
     for alphabet in ("a", "ab", "abcé"):
         for _ in range(30):
             text = "".join(draw.choices(alphabet, k=draw.randint(1, 60))).encode()
-            assert repeats.suffix_order(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+            expected = sorted(range(len(text)), key=lambda i: text[i:])
+            assert repeats.suffix_order(text).tolist() == expected
+            wanted = np.array([draw.random() < 0.2 for _ in text])
+            order = repeats.suffix_order(text, wanted=wanted)
+            assert order[wanted[order]].tolist() == [i for i in expected if wanted[i]]
 
 
 @pytest.mark.parametrize("group", [2_000, 3])

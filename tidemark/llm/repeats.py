@@ -3,17 +3,18 @@
 A byte is removed when a 400-byte string around it also starts at another place, in the
 same document or in another. Equal strings must meet in one task, so every 400-byte string
 is filed under an anchor: the 32-byte piece in it of smallest hash, which depends on the
-string alone. Anchors that occur once are dropped. The surroundings of the others, which
-hold all strings filed there, are gathered by anchor; equal surroundings settle each other
-at once and are compared as one.
+string alone. Strings that start at about the same distance before their anchor share a
+core of 300 bytes and form a stretch. Cores that occur once are dropped. The stretches
+around the others are gathered by core; equal stretches settle each other at once and are
+compared as one.
 
 Each task then sorts the suffixes of what it has gathered in two stages. Only suffixes
 smaller than the one that follows them are compared directly. All others follow from those
 by scanning the buckets of first bytes in order. Neighbours in the sorted order with 400
 common bytes are repeats.
 
-An anchor with thousands of different surroundings (a notice found on a large part of all
-pages) would be too much for one task; its strings are counted by hash across all tasks.
+A core with thousands of different stretches (a notice found on a large part of all pages)
+would be too much for one task; its strings are counted by hash across all tasks.
 """
 
 from __future__ import annotations
@@ -27,14 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, written
-from tidemark.llm.rolling import Stretches, joined_bytes
+from tidemark.llm.rolling import Stretches, joined_bytes, mixed
 
 LENGTH = 400           # bytes of a string that may stand only once
 PIECE = 32             # bytes of an anchor
 SPAN = LENGTH - PIECE  # an anchor lies at most this far into its strings
-SLICE = 256            # documents read at a time
-GROUP = 2_000          # surroundings of one anchor that a task compares itself
-BLOCK = 500_000        # bytes sorted at a time, at least one anchor's
+REACH = SPAN // 4 + 1  # starts of a stretch's strings
+SLICE = 64             # documents read at a time
+GROUP = 2_000          # stretches with one core that a task compares itself
+BLOCK = 500_000        # bytes sorted at a time, at least one core's
 END = 0xFF             # never part of UTF-8
 
 
@@ -49,8 +51,8 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:count], left[width - 1:width - 1 + count])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, at, anchor, around): each anchor's place, hash and surroundings' hash."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, start, end, core, whole): stretches, and hashes of their core and of all."""
     for batch in batches:
         for first in range(0, len(batch), SLICE):
             part = batch.slice(first, SLICE)
@@ -62,46 +64,65 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = text.hashes(starts, starts + PIECE)
             # Of equal hashes the leftmost counts, so the place fills the low bits.
             low = np.uint64((1 << len(data).bit_length()) - 1)
-            least = _window_minimum((hashes & ~low) | starts.astype(np.uint64), SPAN + 1) & low
-            doc = np.searchsorted(bounds, np.arange(len(least)), "right") - 1
-            whole = np.arange(len(least)) + LENGTH <= bounds[doc + 1]
-            at = np.unique(least[whole]).astype(np.int64)
-            doc = np.searchsorted(bounds, at, "right") - 1
-            around = text.hashes(np.maximum(bounds[doc], at - SPAN), np.minimum(bounds[doc + 1], at + LENGTH))
+            anchor = (_window_minimum((hashes & ~low) | starts.astype(np.uint64), SPAN + 1) & low).astype(np.int64)
+            start = np.arange(len(anchor))
+            inside = start + LENGTH <= np.repeat(bounds[1:], np.diff(bounds))[:len(start)]
+            anchor, start = anchor[inside], start[inside]
+            # The anchor, and how many times REACH before it a string starts.
+            steps = SPAN // REACH + 1
+            placed = anchor * steps + (anchor - start) // REACH
+            anchor, step = np.divmod(placed[np.diff(placed, prepend=-1) != 0], steps)
+            latest, earliest = anchor - step * REACH, anchor - np.minimum((step + 1) * REACH - 1, SPAN)
+            core = text.hashes(latest, earliest + LENGTH) + mixed(step.astype(np.uint64))
+            doc = np.searchsorted(bounds, anchor, "right") - 1
+            start, end = np.maximum(earliest, bounds[doc]), np.minimum(latest + LENGTH, bounds[doc + 1])
+            # Equal stretches also have their anchor at the same place.
+            whole = text.hashes(start, end) + mixed((anchor - start).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(doc)), pa.array(at - bounds[doc]),
-                 pa.array(hashes[at].view(np.int64)), pa.array(around.view(np.int64))],
-                ["id", "at", "anchor", "around"])
+                [part.column(0).take(pa.array(doc)), pa.array(start - bounds[doc]), pa.array(end - bounds[doc]),
+                 pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
+                ["id", "start", "end", "core", "whole"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text, places) to one row per place with the bytes around it."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text, places) to one row per place with its bytes."""
     for batch in batches:
         for row in range(len(batch)):
             text = batch.column(1)[row].as_buffer().to_pybytes()
             places = batch.column(2)[row].as_py()
-            starts = [max(0, p["at"] - SPAN) for p in places]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p["anchor"] for p in places], pa.int64()), pa.array([p["large"] for p in places], pa.bool_()),
+                [pa.array([p["core"] for p in places], pa.int64()), pa.array([p["large"] for p in places], pa.bool_()),
                  pa.array([batch.column(0)[row].as_py()] * len(places), batch.column(0).type),
-                 pa.array(starts, pa.int64()),
-                 pa.array([text[s:p["at"] + LENGTH] for s, p in zip(starts, places)], pa.binary())],
-                ["anchor", "large", "id", "start", "bytes"])
+                 pa.array([p["start"] for p in places], pa.int64()),
+                 pa.array([text[p["start"]:p["end"]] for p in places], pa.binary())],
+                ["core", "large", "id", "start", "bytes"])
 
 
-def suffix_order(text: bytes, depth: int = LENGTH) -> np.ndarray:
-    """All suffixes of ``text`` in the order of their first ``depth`` bytes at least."""
+def suffix_order(text: bytes, depth: int = LENGTH, wanted: np.ndarray | None = None) -> np.ndarray:
+    """The suffixes of ``text`` in the order of their first ``depth`` bytes at least.
+
+    Where only the suffixes ``wanted`` (a mask) matter, those that they do not follow from
+    are left out.
+    """
     data = np.frombuffer(text, np.uint8).astype(np.int16)
     step = np.sign(np.diff(data, append=-1))     # the end counts as the smallest byte
     turns = np.flatnonzero(step)
     rising = step[turns[np.searchsorted(turns, np.arange(len(data)))]] > 0
+    needed = np.ones(len(data), bool)
+    if wanted is not None:  # a suffix follows from the next one, up to one that is compared
+        compared = np.append(np.flatnonzero(rising), len(data) - 1)
+        first = np.flatnonzero(wanted)
+        last = compared[np.searchsorted(compared[:-1], first)]
+        change = np.bincount(first, minlength=len(data) + 1) - np.bincount(last + 1, minlength=len(data) + 1)
+        needed = np.cumsum(change)[:-1] > 0
     # Stage one: compare the suffixes that are smaller than their successors.
-    direct = np.array(sorted(np.flatnonzero(rising).tolist(), key=lambda i: text[i:i + depth]), np.int64)
+    direct = np.array(sorted(np.flatnonzero(rising & needed).tolist(), key=lambda i: text[i:i + depth]), np.int64)
     edges = np.searchsorted(data[direct], np.arange(257)) if len(direct) else np.zeros(257, int)
     # Stage two: any other suffix is its first byte before a smaller suffix. Buckets are
     # scanned in order, and each suffix found puts the one before it into a later bucket.
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[data[-1]].append(np.array([len(data) - 1]))
+    if needed[-1]:
+        waiting[data[-1]].append(np.array([len(data) - 1]))
     order = []
     for byte in range(256):
         found = []
@@ -109,18 +130,18 @@ def suffix_order(text: bytes, depth: int = LENGTH) -> np.ndarray:
         while len(induced):                     # runs of one byte: the shorter run is smaller
             found.append(induced)
             induced = induced[induced > 0] - 1
-            induced = induced[data[induced] == byte]
+            induced = induced[(data[induced] == byte) & needed[induced]]
         found.append(direct[edges[byte]:edges[byte + 1]])
         bucket = np.concatenate(found)
         if len(bucket):
             order.append(bucket)
             before = bucket[bucket > 0] - 1
-            before = before[data[before] > byte]
+            before = before[(data[before] > byte) & needed[before]]
             before = before[np.argsort(data[before], kind="stable")]
             bytes_met, firsts = np.unique(data[before], return_index=True)
             for later, part in zip(bytes_met, np.split(before, firsts[1:]) if len(firsts) else []):
                 waiting[later].append(part)
-    return np.concatenate(order)
+    return np.concatenate(order) if order else np.empty(0, np.int64)
 
 
 def _runs(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,20 +156,20 @@ def _runs(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _repeats_in(rows: pa.Table) -> pa.RecordBatch:
-    """The stretches of a block of surroundings whose strings stand at two places of the corpus."""
+    """The parts of a block of stretches whose strings stand at two places of the corpus."""
     ids, doc = np.unique(rows["id"].to_numpy(), return_inverse=True)
     pieces = rows["bytes"].to_pylist()
     text = b"".join(piece + bytes([END]) for piece in pieces)
     sizes = np.array([len(piece) + 1 for piece in pieces])
     begin = np.cumsum(sizes) - sizes
-    order = suffix_order(text)
+    whole = np.arange(len(text)) + LENGTH < np.repeat(begin + sizes, sizes)
+    order = suffix_order(text, wanted=whole)
+    order = order[whole[order]]
     piece = np.searchsorted(begin, order, "right") - 1
-    whole = order + LENGTH < begin[piece] + sizes[piece]
-    order, piece = order[whole], piece[whole]
     strings = [text[i:i + LENGTH] for i in order.tolist()]
     new = np.array([True] + [a != b for a, b in zip(strings, strings[1:])])
     group = np.flatnonzero(new)
-    # The same place may have been gathered under two anchors.
+    # The same place may have been gathered under two cores.
     place = doc[piece] * (1 << 40) + rows["start"].to_numpy()[piece] + order - begin[piece]
     apart = np.minimum.reduceat(place, group) != np.maximum.reduceat(place, group)
     place = place[np.repeat(apart, np.diff(np.append(group, len(order))))]
@@ -157,24 +178,24 @@ def _repeats_in(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by anchor, sorted in blocks that keep each anchor together."""
+    """Rows ordered by core, sorted in blocks that keep each core together."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        anchor = batch.column(0).to_numpy()
-        cuts = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(anchor))
+        core = batch.column(0).to_numpy()
+        cuts = np.append(np.flatnonzero(np.append(True, core[1:] != core[:-1])), len(core))
         for first, last in zip(cuts, cuts[1:]):
-            if size > BLOCK and held[-1].column(0)[-1].as_py() != anchor[first]:
+            if size > BLOCK and held[-1].column(0)[-1].as_py() != core[first]:
                 yield _repeats_in(pa.Table.from_batches(held))
                 held, size = [], 0
             held.append(batch.slice(first, last - first))
-            size += (last - first) * (LENGTH + SPAN)
+            size += (last - first) * (LENGTH + REACH)
     if held:
         yield _repeats_in(pa.Table.from_batches(held))
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string in the surroundings: (id, start, hash)."""
+    """Every string in the stretches: (id, start, hash)."""
     for batch in batches:
         for first in range(0, len(batch), SLICE):
             part = batch.slice(first, SLICE)
@@ -193,22 +214,20 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     Ids are integers, each of one row.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    anchors = written(docs.mapInArrow(_anchors, f"id {kind}, at long, anchor long, around long"), "anchors")
-    kinds = written(anchors.groupBy("anchor", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first")), "surroundings")
-    sizes = docs.select("id", F.octet_length("text").cast("long").alias("size"))
-    settled = anchors.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).join(sizes, "id") \
-        .select("id", F.greatest(F.col("at") - SPAN, F.lit(0)).alias("start"),
-                F.least(F.col("at") + LENGTH, F.col("size")).alias("end"))
-    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > GROUP).alias("large"))
-    places = kinds.join(several, "anchor").groupBy("first.id").agg(
-        F.collect_list(F.struct("first.at", "anchor", "large")).alias("places"))
+    stretches = written(docs.mapInArrow(
+        _stretches, f"id {kind}, start long, end long, core long, whole long"), "stretches")
+    kinds = written(stretches.groupBy("core", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "start", "end")).alias("first")), "kinds")
+    settled = stretches.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select("id", "start", "end")
+    several = kinds.groupBy("core").count().where("count > 1").select("core", (F.col("count") > GROUP).alias("large"))
+    places = kinds.join(several, "core").groupBy("first.id").agg(
+        F.collect_list(F.struct("first.start", "first.end", "core", "large")).alias("places"))
     gathered = written(
         docs.select("id", F.col("text").cast("binary").alias("text")).join(places, "id").mapInArrow(
-            _surroundings, f"anchor long, large boolean, id {kind}, start long, bytes binary"), "gathered")
+            _gathered, f"core long, large boolean, id {kind}, start long, bytes binary"), "gathered")
     found = f"id {kind}, start long, end long"
-    compared = gathered.where("not large").select("anchor", "id", "start", "bytes").repartition("anchor") \
-        .sortWithinPartitions("anchor").mapInArrow(_sorted_blocks, found)
+    compared = gathered.where("not large").select("core", "id", "start", "bytes").repartition("core") \
+        .sortWithinPartitions("core").mapInArrow(_sorted_blocks, found)
     strings = gathered.where("large").select("id", "start", "bytes").mapInArrow(
         _strings, f"id {kind}, start long, hash long")
     place = F.struct("id", "start")
