@@ -96,6 +96,22 @@ def fixed_offset_hour(ts: Column | str, offset: str = "+12:00") -> Column:
     )
 
 
+def fixed_offset_minute(ts: Column | str, offset: str = "+12:00") -> Column:
+    """STRUCT<day, minute, minute_start_ms> for an instant at a fixed UTC offset.
+
+    ``minute`` is the local minute 'yyyy-MM-dd HH:mm', ``day`` its date, and
+    ``minute_start_ms`` the epoch milliseconds of the instant where it begins.
+    """
+    shift, minute_us = offset_seconds(offset) * _MICROS_PER_SECOND, 60 * _MICROS_PER_SECOND
+    local = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) + F.lit(shift)
+    minutes = F.floor((local - F.pmod(local, F.lit(minute_us))) / minute_us)
+    day = F.date_from_unix_date(F.floor(minutes / 1440).cast("int"))
+    of_day = F.pmod(minutes, F.lit(1440))
+    text = F.format_string("%s %02d:%02d", day.cast("string"), F.floor(of_day / 60), of_day % 60)
+    return F.struct(day.alias("day"), text.alias("minute"),
+                    (minutes * 60_000 - shift // 1000).cast("bigint").alias("minute_start_ms"))
+
+
 def hour_text_epoch_millis(text: Column | str, offset: str = "+12:00") -> Column:
     """Epoch milliseconds of a local hour written 'yyyy-MM-dd HH' at a fixed UTC offset;
     null when the text is not such an hour. The inverse of :func:`fixed_offset_hour`.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import elapsed_units, ntz_micros_between
+from tidemark.functions.dates import elapsed_units, ntz_epoch_micros, ntz_micros_between
 from tidemark.operators.runs import gap_sessions
 from tidemark.sources.tables import read_table
 
@@ -61,6 +61,28 @@ def device_interval_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.groupBy("id").agg(F.sort_array(F.collect_list(element)).alias("intervals"))
 
 
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloaded bytes per clock hour, each interval spread evenly over the hours it touches.
+
+    An interval without an end after its begin counts in the hour of its begin. Rows are
+    split by hour and summed within each task before anything is shuffled.
+    """
+    hour = 3_600_000_000
+    flows = flow_table(spark, data_dir).where(F.col("down_flow").isNotNull()).select(
+        "down_flow", ntz_epoch_micros("begin_time").alias("b"), ntz_epoch_micros("end_time").alias("e"))
+    flows = flows.withColumn("e", F.when(F.col("e") > F.col("b"), F.col("e")))
+    last = F.coalesce(F.col("e") - 1, F.col("b"))
+    starts = F.sequence(F.col("b") - F.pmod("b", F.lit(hour)), last - F.pmod(last, F.lit(hour)), F.lit(hour))
+    inside = F.least(F.col("e"), F.col("start") + hour) - F.greatest("b", "start")
+    flow = F.col("down_flow").cast("double")
+    share = F.when(F.col("e").isNull(), flow).otherwise(flow * inside / (F.col("e") - F.col("b")))
+    loads = flows.withColumn("start", F.explode(starts)).groupBy("start").agg(
+        F.count(F.lit(1)).alias("intervals"), F.sum(share).alias("bytes"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall_time = epoch + F.make_dt_interval(hours=(F.col("start") / hour).cast("int"))
+    return loads.select(wall_time.alias("hour"), "intervals", "bytes")
+
+
 def flow_elapsed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed whole seconds, days, weeks, months and years from begin to end of each interval."""
     flows = flow_table(spark, data_dir).where(F.col("end_time").isNotNull())
@@ -100,6 +122,16 @@ SELECT id, list({'begin_time': begin_time, 'end_time': end_time, 'down_flow': do
                 ORDER BY begin_time NULLS FIRST, end_time NULLS FIRST, down_flow NULLS FIRST) AS intervals
 FROM flow_records GROUP BY id"""
 
+HOURLY_TRAFFIC_SQL = """
+WITH r AS (SELECT down_flow, epoch_us(begin_time) AS b,
+                  CASE WHEN end_time > begin_time THEN epoch_us(end_time) END AS e
+           FROM flow_records WHERE down_flow IS NOT NULL),
+h AS (SELECT *, unnest(range(b // 3600000000, coalesce(e - 1, b) // 3600000000 + 1)) AS h FROM r)
+SELECT make_timestamp(h * 3600000000) AS hour, count(*)::BIGINT AS intervals,
+       sum(CASE WHEN e IS NULL THEN down_flow ELSE down_flow::DOUBLE
+           * (least(e, (h + 1) * 3600000000) - greatest(b, h * 3600000000)) / (e - b) END)::DOUBLE AS bytes
+FROM h GROUP BY h"""
+
 FLOW_ELAPSED_UNITS_SQL = """
 WITH e AS (SELECT id, begin_time, end_time,
                   trunc((epoch_us(end_time) - epoch_us(begin_time)) / 1000000.0)::BIGINT AS seconds,

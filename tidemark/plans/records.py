@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import fixed_offset_hour
+from tidemark.functions.dates import fixed_offset_hour, fixed_offset_minute
 from tidemark.functions.text import space_tokens
 from tidemark.operators.records import RECORD_KEY, distinct_records, first_records
 from tidemark.session import new_run_dir
@@ -77,6 +77,15 @@ def records_per_utc12_hour(spark: SparkSession, data_dir: str, offset: str = "+1
         .agg(F.count(F.lit(1)).alias("records"))
 
 
+def daily_peak_minute(spark: SparkSession, data_dir: str, offset: str = "+12:00") -> DataFrame:
+    """Each day's minute with the most distinct records at a fixed UTC offset, the earliest on a tie."""
+    records = distinct_records(records_table(spark, data_dir).select(*RECORD_KEY, "ts"))
+    minutes = records.groupBy(fixed_offset_minute("ts", offset).alias("at")).agg(F.count(F.lit(1)).alias("records"))
+    busiest = F.max_by(F.struct("at", "records"), F.struct("records", -F.col("at.minute_start_ms")))
+    return minutes.groupBy("at.day").agg(busiest.alias("top")).select(
+        "day", "top.at.minute", "top.records", "top.at.minute_start_ms")
+
+
 def table_row_counts(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Row count of every input table, all rows included."""
     counts = [read_table(spark, data_dir, t).select(F.lit(1).alias("_one"))
@@ -105,6 +114,22 @@ def stream_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_offsets_from(read_table(spark, data_dir, "offset_commits"))
 
 
+def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start position and lag of every consumer for all partitions of the topics it reads.
+
+    A partition that a consumer never committed starts at 0. Both tables are reduced to
+    one row per partition before they are joined.
+    """
+    ends = records_table(spark, data_dir).groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end_offset"))
+    starts = start_offsets_from(read_table(spark, data_dir, "offset_commits"))
+    wanted = starts.select("app_id", "group_id", "topic").distinct().join(ends, "topic")
+    start = F.coalesce("start_offset", F.lit(0).cast("bigint"))
+    return wanted.join(starts, ["app_id", "group_id", "topic", "partition"], "left").select(
+        "app_id", "group_id", "topic", "partition", start.alias("start_offset"), "end_offset",
+        F.greatest(F.col("end_offset") - start, F.lit(0).cast("bigint")).alias("lag"))
+
+
 # --- the same results as DuckDB SQL, used by the tests --------------------------------------
 
 _DISTINCT_RECORDS_SQL = """
@@ -132,6 +157,21 @@ SELECT strftime(make_timestamp(local_hour_us), '%Y-%m-%d %H') AS bucket,
        ((local_hour_us - 43200000000) // 1000)::BIGINT AS bucket_start_ms, count(*)::BIGINT AS records
 FROM b GROUP BY local_hour_us"""
 
+DAILY_PEAK_MINUTE_SQL = _DISTINCT_RECORDS_SQL + """
+, m AS (SELECT ((epoch_us(ts) + 43200000000) // 60000000)::BIGINT AS m, count(*)::BIGINT AS records FROM rec GROUP BY m),
+r AS (SELECT *, row_number() OVER (PARTITION BY m // 1440 ORDER BY records DESC, m) AS place FROM m)
+SELECT make_timestamp(m * 60000000)::DATE AS day, strftime(make_timestamp(m * 60000000), '%Y-%m-%d %H:%M') AS minute,
+       records, m * 60000 - 43200000 AS minute_start_ms
+FROM r WHERE place = 1"""
+
+STREAM_CONSUMER_LAG_SQL = """
+WITH e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM broker_records GROUP BY ALL),
+s AS (SELECT app_id, group_id, topic, "partition", max(until_offset) AS start_offset FROM offset_commits GROUP BY ALL),
+c AS (SELECT DISTINCT app_id, group_id, topic FROM offset_commits)
+SELECT app_id, group_id, topic, "partition", coalesce(start_offset, 0) AS start_offset, end_offset,
+       greatest(end_offset - coalesce(start_offset, 0), 0) AS lag
+FROM c JOIN e USING (topic) LEFT JOIN s USING (app_id, group_id, topic, "partition")"""
+
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}" for t in TABLE_NAMES)
 
