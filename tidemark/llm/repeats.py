@@ -165,7 +165,7 @@ def _repeats_in(rows: pa.Table) -> pa.RecordBatch:
     whole = np.arange(len(text)) + LENGTH < np.repeat(begin + sizes, sizes)
     order = suffix_order(text, wanted=whole)
     order = order[whole[order]]
-    piece = np.searchsorted(begin, order, "right") - 1
+    piece = np.repeat(np.arange(len(sizes)), sizes)[order]
     strings = [text[i:i + LENGTH] for i in order.tolist()]
     new = np.array([True] + [a != b for a, b in zip(strings, strings[1:])])
     group = np.flatnonzero(new)
