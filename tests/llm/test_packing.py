@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import packing
 
-ODD = [None, "", " ", "a", "It's  l'été\tÓ Ünï code\r\nΑΣ ΑΣ. ́x 12345 <|endoftext|> don't!", "東京 🙂🙂", "x" * 30_000]
+ODD = [None, "", " ", "a", "It's  l'été\tÓ Ünï code\r\nΑΣ ΑΣ. ́x 12345 <|endoftext|> don't!", "東京 🙂🙂", "İ, i, é.) ß-a (x)! K&R e\u0301, ء.",
+       "x" * 30_000]
 
 
 def test_pieces_hold_every_id_once_and_fill_sequences(corpus):

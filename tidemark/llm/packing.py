@@ -15,9 +15,11 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,25 +28,57 @@ from tidemark.llm.common import numbered, read_table, written
 LENGTH = 4096
 STEP = 16              # remainders are packed as if rounded up to a multiple of this
 END_OF_DOCUMENT = 2
-CACHED_CHUNKS = 1_000_000
+CACHED_WORDS = 1_000_000
+SLICE = 1024            # documents tokenized at a time
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def _chunks(text: str) -> list[str]:
-    """A text cut at blanks and line ends, which the tokenizer drops and never reads across."""
-    return text.replace("\n", " ").split(" ")
+# The tokenizer reads a letter and one of these marks as separate words, so a blank may part them.
+# Not so after İ, whose lower case ends in a combining dot.
+MARK_AFTER_LETTER = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,;:!?$&#*)-])"
 
 
-def tokenized(texts: list[str | None], tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
-    """The ids of each text as little-endian 32-bit numbers; ``known`` keeps those of its chunks."""
-    if len(known) > CACHED_CHUNKS:
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str):
+    """The tokenizer and the words it has met, kept while the worker process lives."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition), {}
+
+
+def _learn(words: list[str], tokenizer, known: dict[str, bytes]) -> None:
+    """Add the ids of ``words``, which hold no blanks, to ``known``; many go in one call."""
+    for first in range(0, len(words), 1000):
+        part = words[first:first + 1000]
+        found = tokenizer.encode(" ".join(part), add_special_tokens=False)
+        places = np.fromiter((start for start, _ in found.offsets), np.int64)
+        ends = 4 * np.searchsorted(places, np.cumsum(np.fromiter(map(len, part), np.int64) + 1))
+        ids, start = np.array(found.ids, "<u4").tobytes(), 0
+        for word, end in zip(part, ends.tolist()):
+            known[word], start = ids[start:end], end
+
+
+def tokenized(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` in a row, and where each text's begin and the last one's end.
+
+    Texts are cut at blanks and line ends, which the tokenizer drops and never reads across.
+    Each word is tokenized once; ``known`` keeps its ids as little-endian 32-bit numbers.
+    """
+    if len(known) > CACHED_WORDS:
         known.clear()
-    split = [_chunks(text or "") for text in texts]
-    new = list({chunk for chunks in split for chunk in chunks if chunk not in known})
-    for chunk, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[chunk] = np.array(found.ids, "<u4").tobytes()
-    for chunks in split:
-        yield b"".join(map(known.__getitem__, chunks))
+    spaced = pc.replace_substring_regex(pc.fill_null(texts, ""), MARK_AFTER_LETTER, r"\1 \2")
+    split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
+    places = split.flatten().dictionary_encode()
+    words = places.dictionary.to_pylist()
+    _learn([word for word in words if word not in known], tokenizer, known)
+    parts = [known[word] for word in words]
+    sizes = np.fromiter(map(len, parts), np.int64) // 4
+    ids, starts = np.frombuffer(b"".join(parts), "<u4"), np.cumsum(sizes) - sizes
+    word = places.indices.to_numpy()
+    ends = np.append(0, np.cumsum(sizes[word]))
+    ids = ids[np.repeat(starts[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+    bounds = split.offsets.to_numpy()
+    return ids, ends[bounds - bounds[0]]
 
 
 def document_pieces(docs: DataFrame, tokenizer_json: str, length: int = LENGTH,
@@ -54,18 +88,17 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, length: int = LENGTH,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+        tokenizer, known = _tokenizer(tokenizer_json)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                ids, texts = (column.to_pylist() for column in batch.slice(first, 256).columns)
+            for first in range(0, len(batch), SLICE):
+                part = batch.slice(first, SLICE)
+                ids, bounds = tokenized(part.column(1), tokenizer, known)
                 rows = []
-                for doc_id, body in zip(ids, tokenized(texts, tokenizer, known)):
-                    body += end
-                    rows += [(doc_id, at // 4, len(part) // 4, zlib.crc32(part), len(body) // 4)
+                for doc_id, start, stop in zip(part.column(0).to_pylist(), bounds, bounds[1:]):
+                    body = ids[start:stop].tobytes() + end
+                    rows += [(doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(body) // 4)
                              for at in range(0, len(body), 4 * length)
-                             for part in (body[at:at + 4 * length],)]
+                             for piece in (body[at:at + 4 * length],)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, pa.int64()) for column in zip(*rows)],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
