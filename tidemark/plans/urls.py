@@ -78,12 +78,12 @@ def url_line_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | N
 def hits_by_subject_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed hits written one folder per subject, read back with the subject from the folder.
 
-    No shuffle by subject: every task writes its own rows into the subject folders,
-    so a subject holding most hits is still written by many tasks.
+    Rows are rebalanced by subject, so a small subject gets one file instead of one per
+    task, while a subject holding most hits is split and written by many tasks.
     """
     out = out_dir or new_run_dir(spark, "hits_by_subject")
     hits = parsed_hits(hits_table(spark, data_dir)).select("hit_id", "ts", "teacher", "subject")
-    files.write_parquet(hits, out, mode="errorifexists", partition_by=["subject"])
+    files.write_parquet(hits.hint("rebalance", "subject"), out, mode="errorifexists", partition_by=["subject"])
     back = spark.read.schema("hit_id BIGINT, ts TIMESTAMP_NTZ, teacher STRING, subject STRING").parquet(out)
     return back.select("hit_id", "ts", "subject", "teacher")
 

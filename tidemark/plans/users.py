@@ -49,17 +49,17 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_json_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cleansed users written as Parquet (replacing the folder), ORC and JSON.
+    """Cleansed users written as Parquet, ORC and JSON, each replacing its folder.
 
     Returns the Parquet copy read back; the ORC and JSON copies hold the same rows
     under ``<out>/orc`` and ``<out>/json``.
     """
     out = out_dir or new_run_dir(spark, "user_json_cleanse")
-    users = clean_users(spark, data_dir)
-    files.write_parquet(users, f"{out}/parquet", mode="overwrite")
-    files.write_orc(users, f"{out}/orc", mode="errorifexists")
-    files.write_json(users, f"{out}/json", mode="errorifexists")
-    return spark.read.schema(USER_COLUMNS).parquet(f"{out}/parquet")
+    files.write_parquet(clean_users(spark, data_dir), f"{out}/parquet", mode="overwrite")
+    users = spark.read.schema(USER_COLUMNS).parquet(f"{out}/parquet")  # parsed once for all copies
+    files.write_orc(users, f"{out}/orc", mode="overwrite")
+    files.write_json(users, f"{out}/json", mode="overwrite")
+    return users
 
 
 def json_sink_single_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
