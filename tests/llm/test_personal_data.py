@@ -54,5 +54,14 @@ def test_a_trusted_context_gives_away_unknown_identifiers(corpus):
     assert [(s.id, s.value, s.start) for s in spans] == [(12, "99-88-77-6x", 16)]
 
 
+def test_context_reaches_over_numbers_and_to_the_start(corpus):
+    known = [f"SSN u{i}2345678@mail.example.com" for i in range(12)]
+    known += [f"member id AB1234567, member v{i}2345678@mail.example.com" for i in range(12)]
+    known += [f"both 1234567 w{i}2345678@mail.example.com" for i in range(12)]
+    other = ["SSN 078-05-1120 is mine", "member id AB1234567, member CD7654321", "both 1234567 7654321"]
+    spans = personal_data.find_personal_data(corpus(known + other)).where("kind = 'context'").collect()
+    assert {(s.id, s.value) for s in spans} >= {(36, "078-05-1120"), (37, "CD7654321"), (38, "7654321")}
+
+
 def test_empty_table(corpus):
     assert personal_data.find_personal_data(corpus([])).count() == 0

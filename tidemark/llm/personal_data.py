@@ -26,6 +26,9 @@ KINDS = {
 HINTS = {"email": "@", "ip": ".", "phone": "+"}  # a text without it has no such match
 CONTEXT = "context"
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"   # a token that holds a digit
+# In patterns, what stands for a token and for the start of the text. Other words hold no digit.
+NUMBER, START = "#0", "^0"
+WORD_TAIL = 60      # letters at the end of a longer word that tell it apart
 MIN_DIGITS = 6      # digits that a token needs to count as an instance
 MIN_SEEDS = 3       # different known identifiers that a trusted pattern introduces
 TRUST = 0.8         # share of a trusted pattern's instances that must be known
@@ -55,22 +58,29 @@ def _valid(kind: Column, value: Column) -> Column:
             .when(kind == "phone", size.between(9, 15)).otherwise(False))
 
 
+def _last_words(text: Column) -> Column:
+    """The last two words of a text in lower case, the last one first."""
+    words = F.slice(F.reverse(F.array_remove(F.split(text, r"\s+"), "")), 1, 2)
+    return F.transform(words, lambda word: F.lower(F.substring(word, -WORD_TAIL, WORD_TAIL)))
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """One row per match of each kind and per number-like token, and one per document.
 
-    A match starts where the stretches before it, matched or not, add up to.
+    A match starts where the stretches before it, matched or not, add up to. The pattern of a
+    token is the two words before it, of which earlier tokens may be one or both.
     """
     def found(kind: str, pattern: str) -> Column:
         values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
         parts = F.zip_with(F.split("text", pattern), values, lambda gap, value: F.struct(
             F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
-            F.substring(gap, -60, 60).alias("before")))
+            (_last_words(gap) if kind == CONTEXT else F.lit(None).cast("array<string>")).alias("before")))
         parts = F.filter(parts, lambda part: part["value"].isNotNull())
         return F.when(F.col("text").contains(HINTS[kind]) if kind in HINTS else F.col("text").rlike("[0-9]"), parts)
 
     itself = F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(0).alias("gap"),
                               F.lit(None).cast("string").alias("value"),
-                              F.lit(None).cast("string").alias("before")))
+                              F.lit(None).cast("array<string>").alias("before")))
     kinds = {**KINDS, CONTEXT: TOKEN}
     everything = F.flatten(F.array_compact(F.array(itself, *[found(k, p) for k, p in kinds.items()])))
     rows = docs.select("id", "version", everything.alias("parts")).select(
@@ -78,7 +88,12 @@ def _matches(docs: DataFrame) -> DataFrame:
         "id", "version", "i", "part.*").distinct()
     so_far = Window.partitionBy("id", "version", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far)
-    return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+    earlier = F.lag("before").over(so_far)
+    first = F.when(F.lag("i", 2).over(so_far).isNull(), START).otherwise(NUMBER)
+    words = F.concat("before", F.when(earlier.isNull(), F.array(F.lit(START)))
+                     .otherwise(F.concat(F.array(F.lit(NUMBER)), earlier, F.array(first))))
+    pattern = F.array_join(F.reverse(F.slice(words, 1, 2)), " ")
+    return rows.withColumns({"end": end, "pattern": pattern}).withColumn("start", F.col("end") - F.length("value"))
 
 
 def _trusted(instances: DataFrame) -> DataFrame:
@@ -114,12 +129,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = _matches(docs)
     context = F.col("kind") == CONTEXT
     rows = rows.withColumn("valid", F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(False)))
-    # The last two words before a token, in lower case, are the pattern it follows.
-    pattern = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1))
     rows = written(rows.where(F.col("kind").isNull() | F.col("valid")
                               | (context & (F.length(_digits(F.col("value"))) >= MIN_DIGITS)))
-                   .select("id", "version", "kind", "start", "end", "value", "valid",
-                           F.when(context, pattern).alias("pattern")), "personal-data")
+                   .select("id", "version", "kind", "start", "end", "value", "valid", "pattern"),
+                   "personal-data")
 
     place = Window.partitionBy("id", "version").orderBy("start", F.desc("valid"))
     ended = F.max(F.when(F.col("valid"), F.col("end"))).over(place)
@@ -127,7 +140,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         place.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     known = F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(follows < F.col("end"), F.lit(False))
     tokens = rows.where(F.col("kind").isNotNull()).withColumn("known", known).where(context)
-    tokens = tokens.where(F.col("pattern") != "")
     trusted = _trusted(tokens.select("pattern", "value", "known"))
     learned = tokens.where(~F.col("known")).join(trusted, "pattern", "left_semi")
     wanted = ("id", "version", "kind", "start", "end", "value")
