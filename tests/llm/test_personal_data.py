@@ -63,5 +63,21 @@ def test_context_reaches_over_numbers_and_to_the_start(corpus):
     assert {(s.id, s.value) for s in spans} >= {(36, "078-05-1120"), (37, "CD7654321"), (38, "7654321")}
 
 
+def test_numbers_in_groups_are_seeds_and_finds(corpus):
+    seeds = {
+        "call me": [f"+1 555 123 456{i}" for i in range(5)],
+        "paid with": ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009", "6011 0000 0000 0004"],
+        "mail to": [f"{name}@mail.example.com" for name in ("ann", "bob", "cem", "dee")],
+        "host at": [f"10.0.0.{i}" for i in range(5)],
+    }
+    known = [f"please {words} {value} today" for words, values in seeds.items() for value in values]
+    account = "DE89 3704 0044 0532 0130 00"
+    spans = personal_data.find_personal_data(
+        corpus(known + [f"please {words} {account}, 20 times" for words in seeds])).where("kind = 'context'").collect()
+    assert sorted((s.id, s.start, s.end, s.value) for s in spans) == [
+        (len(known) + i, len(f"please {words} "), len(f"please {words} {account},"), f"{account},")
+        for i, words in enumerate(seeds)]
+
+
 def test_empty_table(corpus):
     assert personal_data.find_personal_data(corpus([])).count() == 0

@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern and checked.
 They are the seeds of a bootstrap: the words before them become lexical patterns, every
-number-like token is an instance of the pattern it follows, and scores run back and forth
-over the graph of patterns and instances. A pattern whose instances are nearly all known
-identifiers is trusted, and what else it introduces is reported as well.
+other number, with all its groups of digits, is an instance of the pattern it follows, and
+scores run back and forth over the graph of patterns and instances. A pattern whose
+instances are nearly all known identifiers is trusted, and what else it introduces is
+reported as well.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ KINDS = {
 }
 HINTS = {"email": "@", "ip": ".", "phone": "+"}  # a text without it has no such match
 CONTEXT = "context"
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"   # a token that holds a digit
+TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"   # every match of a kind starts in such a token
+CLOSED = r"[,;:.!?]$"   # ends a number, so that the next token is not a group of it
 # In patterns, what stands for a token and for the start of the text. Other words hold no digit.
 NUMBER, START = "#0", "^0"
 WORD_TAIL = 60      # letters at the end of a longer word that tell it apart
-MIN_DIGITS = 6      # digits that a token needs to count as an instance
+MIN_DIGITS = 6      # digits that a number needs to count as an instance
 MIN_SEEDS = 3       # different known identifiers that a trusted pattern introduces
 TRUST = 0.8         # share of a trusted pattern's instances that must be known
 ROUNDS = 2
@@ -65,27 +67,28 @@ def _last_words(text: Column) -> Column:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """One row per match of each kind and per number-like token, and one per document.
+    """One row per match of each kind and per token, and one per document.
 
     A match starts where the stretches before it, matched or not, add up to. The pattern of a
-    token is the two words before it, of which earlier tokens may be one or both.
+    token is the two words before it, of which earlier tokens may be one or both. ``near``
+    tells whether a single blank parts it from the token before.
     """
     def found(kind: str, pattern: str) -> Column:
         values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
         parts = F.zip_with(F.split("text", pattern), values, lambda gap, value: F.struct(
-            F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
+            F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"), (gap == " ").alias("near"),
             (_last_words(gap) if kind == CONTEXT else F.lit(None).cast("array<string>")).alias("before")))
         parts = F.filter(parts, lambda part: part["value"].isNotNull())
-        return F.when(F.col("text").contains(HINTS[kind]) if kind in HINTS else F.col("text").rlike("[0-9]"), parts)
+        return F.when(F.col("text").contains(HINTS[kind]) if kind in HINTS else F.col("text").rlike("[0-9@]"), parts)
 
     itself = F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(0).alias("gap"),
-                              F.lit(None).cast("string").alias("value"),
+                              F.lit(None).cast("string").alias("value"), F.lit(False).alias("near"),
                               F.lit(None).cast("array<string>").alias("before")))
     kinds = {**KINDS, CONTEXT: TOKEN}
     everything = F.flatten(F.array_compact(F.array(itself, *[found(k, p) for k, p in kinds.items()])))
     rows = docs.select("id", "version", everything.alias("parts")).select(
         "id", "version", F.posexplode_outer("parts").alias("i", "part")).select(
-        "id", "version", "i", "part.*").distinct()
+        "id", "version", "i", "part.*").distinct().repartition("id", "version")
     so_far = Window.partitionBy("id", "version", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far)
     earlier = F.lag("before").over(so_far)
@@ -96,6 +99,35 @@ def _matches(docs: DataFrame) -> DataFrame:
     return rows.withColumns({"end": end, "pattern": pattern}).withColumn("start", F.col("end") - F.length("value"))
 
 
+def _numbers(rows: DataFrame) -> DataFrame:
+    """The matches that are valid, and of the tokens outside them the numbers they form.
+
+    Neighbouring tokens are groups of one number, unless each has digits enough for its own.
+    A valid match follows the pattern of the token it starts in.
+    """
+    context, valid = F.col("kind") == CONTEXT, F.col("valid")
+    place = Window.partitionBy("id", "version").orderBy("start", "valid")
+    ended = F.max(F.when(valid, F.col("end"))).over(place)
+    follows = F.min(F.when(valid, F.col("start"))).over(
+        place.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    known = F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(follows < F.col("end"), F.lit(False))
+    rows = rows.withColumns({"pattern": F.last("pattern", ignorenulls=True).over(place), "known": known,
+                             "digits": F.length(_digits(F.col("value")))})
+    rows = rows.withColumn("loose", F.coalesce(context & ~F.col("known") & (F.col("digits") > 0), F.lit(False)))
+
+    line = Window.partitionBy("id", "version", "kind").orderBy("start")
+    whole = (F.col("digits") >= MIN_DIGITS) & (F.lag("digits").over(line) >= MIN_DIGITS)
+    joined = (F.col("near") & F.col("loose") & F.lag("loose").over(line) & ~whole
+              & ~F.lag("value").over(line).rlike(CLOSED))
+    rows = rows.withColumn("number", F.sum(F.when(joined, 0).otherwise(1)).over(line))
+    groups = F.array_sort(F.collect_list(F.struct("start", "value")))
+    return rows.where(F.col("kind").isNull() | valid | F.col("loose")).groupBy("id", "version", "kind", "number").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.when(F.col("kind").isNotNull(), F.array_join(groups["value"], " ")).alias("value"),
+        F.max("valid").alias("valid"), F.min_by("pattern", "start").alias("pattern"),
+        F.sum("digits").alias("digits")).where(~F.coalesce(context, F.lit(False)) | (F.col("digits") >= MIN_DIGITS))
+
+
 def _trusted(instances: DataFrame) -> DataFrame:
     """Patterns that mostly introduce known identifiers, from (pattern, value, known) rows.
 
@@ -129,19 +161,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = _matches(docs)
     context = F.col("kind") == CONTEXT
     rows = rows.withColumn("valid", F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(False)))
-    rows = written(rows.where(F.col("kind").isNull() | F.col("valid")
-                              | (context & (F.length(_digits(F.col("value"))) >= MIN_DIGITS)))
-                   .select("id", "version", "kind", "start", "end", "value", "valid", "pattern"),
+    rows = rows.where(F.col("kind").isNull() | F.col("valid") | context)
+    rows = written(_numbers(rows).select("id", "version", "kind", "start", "end", "value", "valid", "pattern"),
                    "personal-data")
-
-    place = Window.partitionBy("id", "version").orderBy("start", F.desc("valid"))
-    ended = F.max(F.when(F.col("valid"), F.col("end"))).over(place)
-    follows = F.min(F.when(F.col("valid"), F.col("start"))).over(
-        place.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    known = F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(follows < F.col("end"), F.lit(False))
-    tokens = rows.where(F.col("kind").isNotNull()).withColumn("known", known).where(context)
-    trusted = _trusted(tokens.select("pattern", "value", "known"))
-    learned = tokens.where(~F.col("known")).join(trusted, "pattern", "left_semi")
+    # The same identifier may be written with other blanks and signs.
+    plain = F.lower(F.regexp_replace("value", r"[^\p{L}\p{N}.@]|\.(?![\p{L}\p{N}])", ""))
+    trusted = _trusted(rows.where(F.col("kind").isNotNull()).select(
+        "pattern", plain.alias("value"), F.col("valid").alias("known")))
+    learned = rows.where(context).join(trusted, "pattern", "left_semi")
     wanted = ("id", "version", "kind", "start", "end", "value")
     return rows.where(F.col("kind").isNull() | F.col("valid")).select(*wanted).unionByName(learned.select(*wanted))
 
