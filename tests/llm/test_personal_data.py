@@ -79,5 +79,15 @@ def test_numbers_in_groups_are_seeds_and_finds(corpus):
         for i, words in enumerate(seeds)]
 
 
+def test_learned_identifiers_are_seeds_of_further_patterns(corpus):
+    first, second = [f"AB{i}123456" for i in range(12)], [f"CD{i}123456" for i in range(3)]
+    texts = [f"please write to u{i}@mail.example.com today" for i in range(60)]
+    texts += [f"please write to {value} today" for value in first]
+    texts += [f"the staff badge {value} is lost" for value in first + second]
+    texts += [f"an open locker {value} was found" for value in [*second, "EF0123456"]]
+    spans = personal_data.find_personal_data(corpus(texts)).where("kind = 'context'").collect()
+    assert sorted(s.id for s in spans) == list(range(60, len(texts)))
+
+
 def test_empty_table(corpus):
     assert personal_data.find_personal_data(corpus([])).count() == 0

@@ -5,7 +5,7 @@ They are the seeds of a bootstrap: the words before them become lexical patterns
 other number, with all its groups of digits, is an instance of the pattern it follows, and
 scores run back and forth over the graph of patterns and instances. A pattern whose
 instances are nearly all known identifiers is trusted, and what else it introduces is
-reported as well.
+reported as well and joins the seeds, until no further pattern is trusted.
 """
 
 from __future__ import annotations
@@ -132,10 +132,27 @@ def _trusted(instances: DataFrame) -> DataFrame:
     """Patterns that mostly introduce known identifiers, from (pattern, value, known) rows.
 
     In each round a pattern is worth the mean score of its instances, and an instance that
-    is no seed takes the score of its best pattern with enough seeds.
+    is no seed takes the score of its best pattern with enough seeds. The instances of trusted
+    patterns then become seeds wherever they stand, which may make further patterns trusted.
+    Seeds only increase, so this ends.
     """
-    graph = written(instances.groupBy("pattern", "value").agg(F.max("known").cast("double").alias("seed")),
-                    "patterns")
+    first = graph = written(instances.groupBy("pattern", "value").agg(F.max("known").cast("double").alias("seed")),
+                            "patterns")
+    before = 0
+    while True:
+        trusted = written(_worthy(graph), "trusted")
+        count = trusted.count()
+        if count <= before:
+            return trusted
+        before = count
+        learned = written(first.where(F.col("seed") == 0).join(trusted, "pattern", "left_semi").select(
+            "value", F.lit(1.0).alias("learned")).distinct(), "learned")
+        graph = first.join(learned, "value", "left").select(
+            "pattern", "value", F.greatest("seed", "learned").alias("seed"))
+
+
+def _worthy(graph: DataFrame) -> DataFrame:
+    """The patterns that the present seeds make trusted."""
     scored = graph.withColumn("score", F.col("seed"))
     for turn in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("worth"), F.sum("seed").alias("seeds")) \
