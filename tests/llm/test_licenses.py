@@ -34,5 +34,18 @@ def test_places_match_a_direct_search(spark, corpus, tmp_path):
     assert got[2].score == 0
 
 
+def test_notices_with_a_missing_or_replaced_word(corpus):
+    texts, labels = ["Permission to use, copy, modify, and distribute this software for any purpose with or "
+                     "without fee is hereby granted"], ["isc"]
+    for label, notices in licenses.NOTICES.items():
+        for words in (notice.split() for notice in notices if len(notice.split()) >= 20):
+            for at in range(len(words)):
+                texts += [" ".join(words[:at] + other + words[at + 1:]) for other in ([], ["something"])]
+                labels += [label] * 2
+    spans = licenses.license_spans(corpus(texts)).where("not base").collect()
+    assert {(s.id, s.label) for s in spans} == set(enumerate(labels))
+    assert max(s.coverage for s in spans if s.id == 0) == 19 / 20
+
+
 def test_empty_table(corpus):
     assert licenses.license_spans(corpus([])).count() == 0

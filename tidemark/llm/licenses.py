@@ -4,8 +4,8 @@ Every run of k words in a document is hashed and joined to the places where the
 stands in a licence phrase or notice. A hit votes for a diagonal: its place in the document
 minus its place in the template. An unchanged copy puts all its votes on one diagonal; an
 inserted or missing word moves the rest to a neighbouring one, so neighbours are merged.
-A span is verified by its coverage: all runs of a phrase on one diagonal, or most runs of a
-notice on the merged ones. Hashes have 64 bits, so among 10**13 words the chance that any
+A span is verified by the words that lie in matching runs: all words of a phrase on one
+diagonal, or most words of a notice on the merged ones. Hashes have 64 bits, so among 10**13 words the chance that any
 run is mistaken for one of a few hundred in the templates stays below one in a thousand.
 """
 
@@ -53,7 +53,7 @@ SHORT, LONG = 2, 4   # words in a run: templates of up to three words use the sh
                      # and a long run is two short ones
 DRIFT = 3            # diagonals this close belong to one span
 DOCUMENT = 0         # in place of a hash: the row that stands for the document itself
-COVERAGE = 0.8       # share of a notice's runs that a span must hold
+COVERAGE = 0.8       # share of a notice's words that a span must hold
 
 
 def _templates(spark: SparkSession, phrases: Mapping[str, Sequence[str]],
@@ -64,11 +64,11 @@ def _templates(spark: SparkSession, phrases: Mapping[str, Sequence[str]],
         for label, texts in labelled.items():
             for words in map(str.split, texts):
                 k = SHORT if len(words) < LONG else LONG
-                runs = len(words) - k + 1
-                rows += [(template, label, base, runs, at, words[at:at + k]) for at in range(runs)]
+                rows += [(template, label, base, len(words), k, at, words[at:at + k])
+                         for at in range(len(words) - k + 1)]
                 template += 1
     table = spark.createDataFrame(
-        rows, "template int, label string, base boolean, runs int, at int, run array<string>")
+        rows, "template int, label string, base boolean, size int, k int, at int, run array<string>")
     words = table.withColumn("words", F.transform("run", lambda word: F.xxhash64(word)))
     short = words.withColumn("short", _pairs("words", 1))
     run_hash = F.when(F.size("run") == SHORT, F.col("short")[0]).otherwise(_pairs("short", SHORT)[0])
@@ -87,7 +87,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Spans that mention a licence: id, n_words, label, base, coverage, first_word, last_word.
 
     ``base`` spans are exact places of a phrase; the others are merged spans of a notice.
-    first_word and last_word are the starts of the span's first and last run. Every
+    first_word and last_word are the starts of the span's first and last run. coverage is the
+    share of words in matching runs, of the template or of the span if that is longer. Every
     document also has one row without a label, which carries its number of words. A null
     text has no words. Rows that repeat an id are read as one document.
     """
@@ -105,23 +106,25 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     runs = runs.select("id", "n_words", F.posexplode_outer("runs").alias("i", "hash"))
     place = F.when(F.col("i") < F.col("n_words"), F.col("i")).otherwise(F.col("i") - F.col("n_words"))
     votes = (runs.join(F.broadcast(_templates(docs.sparkSession, phrases, notices)), "hash")
-             .select("id", F.col("n_words").cast("long"), "template", "label", "base", "runs", "at",
+             .select("id", F.col("n_words").cast("long"), "template", "label", "base", "size", "k", "at",
                      F.when(F.col("label").isNotNull(), place).cast("long").alias("place"))
              .distinct())
     diagonals = (votes.withColumn("diagonal", F.col("place") - F.col("at"))
-                 .groupBy("id", "template", "label", "base", "runs", "diagonal")
-                 .agg(F.max("n_words").alias("n_words"), F.count("place").alias("votes"),
+                 .groupBy("id", "template", "label", "base", "size", "k", "diagonal")
+                 .agg(F.max("n_words").alias("n_words"), F.collect_set("at").alias("runs"),
                       F.min("place").alias("first_word"), F.max("place").alias("last_word")))
     in_order = Window.partitionBy("id", "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT, F.lit(True))
     # A phrase must stand word for word, so its diagonals are not merged.
     span = F.sum((far | F.col("base")).cast("int")).over(in_order)
-    merged = diagonals.withColumn("span", span).groupBy("id", "template", "label", "base", "runs", "span").agg(
-        F.max("n_words").alias("n_words"), F.sum("votes").alias("votes"),
+    merged = diagonals.withColumn("span", span).groupBy("id", "template", "label", "base", "size", "k", "span").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
         F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
-    coverage = F.when(F.col("label").isNotNull(), F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))
-    return merged.withColumn("coverage", coverage).where(
-        F.col("label").isNull() | (F.col("coverage") >= F.when(F.col("base"), 1.0).otherwise(COVERAGE))
+    words = F.flatten(F.transform("runs", lambda at: F.sequence(at, at + F.col("k") - 1)))
+    merged = merged.withColumn("held", F.size(F.array_distinct(words)))
+    length = F.greatest("size", F.col("last_word") + F.col("k") - F.col("first_word"))
+    return merged.withColumn("coverage", F.col("held") / length).where(
+        F.col("label").isNull() | (F.col("held") / F.col("size") >= F.when(F.col("base"), 1.0).otherwise(COVERAGE))
     ).select("id", "n_words", "label", "base", "coverage", "first_word", "last_word")
 
 
