@@ -56,5 +56,19 @@ def test_plan_places_the_demand_exactly():
     assert packing.cutting_plan({}, 10) == []
 
 
+def test_short_pieces_fill_the_sequences(spark):
+    draw = random.Random(4)
+    for lengths in ([17] * 2400, [draw.choice([2, 17, 33, 200, 2100, 3000]) for _ in range(3000)]):
+        pieces = spark.createDataFrame([(i, 0, n, 0, n) for i, n in enumerate(lengths)], packing.PIECES)
+        filled = defaultdict(int)
+        rows = packing.pack_pieces(pieces).collect()
+        for r in rows:
+            filled[r.sequence_id] += r.length
+        assert sorted(r.doc_id for r in rows) == list(range(len(lengths)))
+        assert max(filled.values()) <= packing.LENGTH
+        long = sum(n > 2048 for n in lengths)   # no two of these share a sequence
+        assert len(filled) == (long or 10)
+
+
 def test_empty_table(corpus):
     assert packing.pack_documents(corpus([])).count() == 0

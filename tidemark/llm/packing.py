@@ -4,7 +4,8 @@ Documents are tokenized and cut into full sequences and a remainder. The remaind
 lengths form a histogram, and a linear program asks how often to use which pattern - a set
 of lengths that fits one sequence - to place them all in the fewest sequences. Patterns are
 generated as needed: a knapsack over the program's prices finds the one that would help
-most. The rounded patterns are then dealt to the pieces by their rank within a length.
+most. Short remainders keep their exact lengths and fill the room that the others leave, then
+sequences of their own. The patterns are dealt to the pieces by their rank within a length.
 
 Only the histogram reaches the driver; its size is fixed by the sequence length.
 """
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import numbered, read_table, written
 
 LENGTH = 4096
-STEP = 16              # remainders are packed as if rounded up to a multiple of this
+STEP = 16              # longer remainders are packed as if rounded up to a multiple of this
+SHORT = 512            # below this, where rounding would waste much, lengths are exact
 END_OF_DOCUMENT = 2
 CACHED_WORDS = 1_000_000
 SLICE = 1024            # documents tokenized at a time
@@ -167,19 +169,43 @@ def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
     return plan
 
 
+def filled_plan(demand: dict[int, int], capacity: int, step: int = STEP) -> list[tuple[dict[int, int], int]]:
+    """As :func:`cutting_plan`, for exact sizes below SHORT and multiples of ``step`` from there on.
+
+    The short pieces go largest first into the room that the plan of the others leaves.
+    """
+    left = Counter({size: n for size, n in demand.items() if size < SHORT})
+    others = cutting_plan({size // step: n for size, n in demand.items() if size >= SHORT}, capacity // step)
+    plan = []
+    for units, times in [*others, ({}, sum(left.values()))]:
+        pattern = {size * step: n for size, n in units.items()}
+        while times and (pattern or left):
+            added, room = {}, capacity - sum(size * n for size, n in pattern.items())
+            for size in sorted(left, reverse=True):
+                if n := min(left[size], room // size):
+                    added[size] = n
+                    room -= n * size
+            uses = min([times, *(left[size] // n for size, n in added.items())])
+            plan.append((pattern | added, uses))
+            left = +(left - Counter({size: n * uses for size, n in added.items()}))
+            times -= uses
+    return plan
+
+
 def pack_pieces(pieces: DataFrame, length: int = LENGTH, step: int = STEP) -> DataFrame:
     """``pieces`` (at most ``length`` ids each) with ``sequence_id`` and ``offset`` columns.
 
     Offsets in a sequence run without gaps from 0, and no sequence exceeds ``length``.
     """
-    size = F.ceil(F.col("length") / step).cast("int")
+    rounded = F.ceil(F.col("length") / step) * step
+    size = F.when(F.col("length") < SHORT, F.col("length")).otherwise(rounded).cast("int")
     ranked = numbered(pieces.withColumn("_size", size), "_size", "doc_id", "start", name="_rank")
     demand = {row[0]: row[1] for row in ranked.groupBy("_size").count().collect()}
     next_rank, total = {}, 0
     for of_size in sorted(demand):
         next_rank[of_size], total = total, total + demand[of_size]
     rows, sequence = [], 0
-    for pattern, times in cutting_plan(demand, length // step):
+    for pattern, times in filled_plan(demand, length, step):
         for of_size, n in pattern.items():
             rows.append((of_size, next_rank[of_size], next_rank[of_size] + n * times, n, sequence))
             next_rank[of_size] += n * times
