@@ -2,19 +2,20 @@
 
 A text is split into words by the vocabulary's pattern. Texts lie together in blocks; a
 block keeps its distinct words and, for each position of its texts, the word's place among
-them. Only the distinct words are exploded and shuffled: each is encoded once for the whole
-corpus, its ids are joined back to every block that holds it, and the block puts them in
-order by position. So a word that makes up a twentieth of all text costs one row per block.
+them. Only the distinct words are exploded and shuffled, by word: each is encoded once for
+the whole corpus, its ids go back to every block that holds it, and the block puts them in
+order by position. So a word that makes up a twentieth of all text costs one row per block,
+and the positions are never moved.
 
-Decoding takes the same way back: the distinct ids of a block are joined with the table of
-token bytes, whose size is fixed by the vocabulary.
+Decoding joins the ids with the table of token bytes. The vocabulary fixes that table's size,
+so every task gets a copy.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,13 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import ROW_BITS, read_table, written
+from tidemark.llm.common import ROW_BITS, bucketed, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that the vocabulary was made with; white space is the Unicode property.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                      r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
-BLOCK = 1 << 20  # bytes of text or ids in a block; a longer text is a block of its own
+BLOCK = 16 << 20  # bytes of text in a block; a longer text is a block of its own
 UNKNOWN = "�".encode()
 
 
@@ -53,71 +54,47 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=token_table(ranks), special_tokens={})
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in a row, and where each text's end."""
-    found, ends = [], []
-    for text in texts.to_pylist():
-        found += WORD.findall(text or "")
-        ends.append(len(found))
-    return pa.array(found, pa.string()), np.array(ends, np.int64)
-
-
-def _numbers(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return lists.flatten(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-
-
-def _blocks(rows: DataFrame, split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], entry: str) -> DataFrame:
-    """One row per block of ``rows`` (an id and a value): its distinct entries, and by position their places."""
-    kind = rows.schema[0].dataType
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << ROW_BITS
-        for batch in batches:
-            values = batch.column(1)
-            is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-            sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
-            filled = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)) // BLOCK
-            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
-            for first, last in zip(cuts, cuts[1:]):
-                part = batch.slice(first, last - first)
-                if len(part):
-                    found, ends = split(part.column(1))
-                    coded = found.dictionary_encode()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-                                              for column in (coded.dictionary, coded.indices, pa.array(ends),
-                                                             part.column(0)))],
-                        ["block", "entries", "places", "ends", "ids"])
-                    block += 1
-
-    return rows.mapInArrow(run, f"block long, entries array<{entry}>, places array<int>, ends array<long>, "
-                                f"ids array<{kind.simpleString()}>")
-
-
-def _assembled(blocks: DataFrame, known: DataFrame, build: Callable[[dict], list[pa.Array]], schema: str) -> DataFrame:
-    """``build`` applied to each block once its entries are joined with ``known`` (entry, result)."""
-    entries = blocks.select("block", F.posexplode("entries").alias("place", "entry"))
-    found = entries.join(known, "entry", "left").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("place", "result")))["result"].alias("results"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield pa.RecordBatch.from_arrays(
-                    build({name: batch.column(name).slice(row, 1).flatten() for name in batch.schema.names
-                           if name != "block"}), names)
-
-    names = [field.split()[0] for field in schema.split(", ")]
-    return blocks.join(found, "block", "left").mapInArrow(run, schema)
+def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut where its rows, of the given sizes, fill a block."""
+    filled = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
+    cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
+    return (batch.slice(first, last - first) for first, last in zip([0, *cuts], [*cuts, len(batch)]) if last > first)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents (id, text): their distinct words, and by position each word's place among them."""
+    block = TaskContext.get().partitionId() << ROW_BITS
+    for batch in batches:
+        for part in _parts(batch, pc.binary_length(batch.column(1))):
+            found, ends = [], []
+            for text in part.column(1).to_pylist():
+                found += WORD.findall(text or "")
+                ends.append(len(found))
+            words = pa.array(found, pa.string()).dictionary_encode()
+            columns = part.column(0), pa.array(ends, pa.int64()), words.indices, words.dictionary
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+                                      for column in columns)],
+                ["block", "ids", "ends", "places", "words"])
+            block += 1
+
+
+def _taken(pieces: pa.Array, places: pa.Array, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The pieces at ``places``, and where each document's content begins and the last one's ends."""
+    taken = pieces.take(places)
+    length = pc.binary_length if pa.types.is_binary(taken.type) else pc.list_value_length
+    bounds = np.append(0, np.cumsum(length(taken).to_numpy(zero_copy_only=False), dtype=np.int64))
+    return taken, pa.array(bounds[np.append(0, ends)], pa.int32())
 
 
-def _joined(pieces: pa.Array, places: pa.Array, ends: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The pieces at ``places`` in a row, and where each document's begin and the last one's end."""
-    taken = pieces.take(places)
-    bounds = np.append(0, np.cumsum(
-        (pc.binary_length if pa.types.is_large_binary(taken.type) else pc.list_value_length)(taken)
-        .to_numpy(zero_copy_only=False)))
-    return bounds[np.append(0, ends.to_numpy())].astype(np.int32), taken
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            ids, ends, places, found = (batch.column(name).slice(row, 1).flatten()
+                                        for name in ("ids", "ends", "places", "found"))
+            taken, bounds = _taken(found, places, ends.to_numpy())
+            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, taken.flatten())],
+                                             ["id", "token_ids"])
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,48 +103,51 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     Each row is encoded on its own, so repeated rows and ids, null ids and further columns
     do no harm. Special tokens are ordinary text.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    blocks = written(_blocks(docs.select(id_col, text_col), _words, "string"), "word-blocks")
-
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        encoding, last, ids = _encoding(ranks), None, []
         for batch in batches:
-            results = [encoding.encode_ordinary(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(results, pa.list_(pa.int32()))],
-                                             ["entry", "result"])
-
-    words = blocks.select(F.explode("entries").alias("entry")).distinct()
-    known = words.mapInArrow(encode_words, "entry string, result array<int>")
+            found = []
+            for word in batch.column(2).to_pylist():
+                if word != last:
+                    last, ids = word, encoding.encode_ordinary(word)
+                found.append(ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))],
+                                             ["block", "place", "found"])
 
-    def build(block: dict) -> list[pa.Array]:
-        bounds, taken = _joined(block["results"], block["places"], block["ends"])
-        return [block["ids"], pa.ListArray.from_arrays(pa.array(bounds), taken.flatten())]
-
-    return _assembled(blocks, known, build, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    kind = docs.schema[id_col].dataType.simpleString()
+    blocks = bucketed(docs.select(id_col, text_col).mapInArrow(
+        _blocks, f"block long, ids array<{kind}>, ends array<long>, places array<int>, words array<string>"),
+        "word-blocks", "block")
+    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    found = words.repartition("word").sortWithinPartitions("word").mapInArrow(
+        encode_words, "block long, place int, found array<int>").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("place", "found")))["found"].alias("found"))
+    return blocks.drop("words").join(found, "block", "left").mapInArrow(_in_order, f"id {kind}, token_ids array<int>") \
+        .withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
-    """``id_col``, ``token_ids`` and ``decoded``, the texts' bytes, for every row of ``tokens``.
+    """``id_col``, ``token_ids`` and ``decoded``, the text's bytes, for every row of ``tokens``.
 
     A null list counts as empty. An id that the vocabulary lacks gives U+FFFD.
     """
     kind = tokens.schema[id_col].dataType.simpleString()
-    blocks = written(_blocks(tokens.select(id_col, F.coalesce(ids_col, F.array().cast("array<int>"))),
-                             _numbers, "int"), "id-blocks")
-    table = pa.table({"entry": pa.array(token_table(ranks).values(), pa.int32()),
-                      "result": pa.array(token_table(ranks).keys(), pa.binary())})
-    known = F.broadcast(tokens.sparkSession.createDataFrame(table))
-
-    def build(block: dict) -> list[pa.Array]:
-        pieces = pc.fill_null(block["results"].cast(pa.large_binary()), UNKNOWN)
-        bounds, taken = _joined(pieces, block["places"], block["ends"])
-        token_ids = block["entries"].take(block["places"])
-        data = taken.buffers()[2] if len(taken) else pa.py_buffer(b"")
-        return [block["ids"],
-                pa.ListArray.from_arrays(pa.array(np.append(0, block["ends"].to_numpy()), pa.int32()), token_ids),
-                pa.Array.from_buffers(pa.binary(), len(block["ids"]), [None, pa.py_buffer(bounds), data])]
-
-    return _assembled(blocks, known, build, f"id {kind}, token_ids array<int>, decoded binary") \
+    by_id = {number: token for token, number in token_table(ranks).items()}
+    table = pa.array([by_id.get(number, UNKNOWN) for number in range(max(by_id) + 2)], pa.binary())
+
+    def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch, pc.list_value_length(batch.column(1))):
+                ids, ends = part.column(1).flatten(), np.cumsum(pc.list_value_length(part.column(1)).to_numpy())
+                places = np.minimum(ids.to_numpy().view(np.uint32), len(table) - 1)
+                taken, bounds = _taken(table, pa.array(places), ends)
+                data = taken.buffers()[2] or pa.py_buffer(b"")
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.Array.from_buffers(pa.binary(), len(part), [None, bounds.buffers()[1], data])],
+                    ["id", "token_ids", "decoded"])
+
+    ids = F.coalesce(ids_col, F.array().cast("array<int>"))
+    return tokens.select(id_col, ids).mapInArrow(join_bytes, f"id {kind}, token_ids array<int>, decoded binary") \
         .withColumnRenamed("id", id_col)
 
 

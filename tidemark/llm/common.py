@@ -25,6 +25,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """``df`` written like :func:`written`, in buckets of ``key``: joins on ``key`` leave its rows in place.
+
+    The files lie in the shared folder; the session's catalog gets an entry of a new name for them.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table, format="parquet")
+    return spark.table(table)
+
+
 def numbered(df: DataFrame, *order: str | Column, name: str = "row_no") -> DataFrame:
     """``df`` with global row numbers from 0 in the given order, without a single-task window.
 
