@@ -20,10 +20,11 @@ def _cases():
             if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, query) \
                     and getattr(mod, query).__module__ == mod.__name__:
                 yield pytest.param(mod, query, getattr(mod, name), id=f"{m}.{query}")
-    jobs = importlib.import_module("tidemark.streaming.jobs")
-    for name in sorted(vars(jobs)):
-        if name.endswith("_SQL") and not name.startswith("_"):
-            yield pytest.param(jobs, name[:-4].lower(), getattr(jobs, name), id=f"streams.{name[:-4].lower()}")
+    for module in ("jobs", "daily"):
+        jobs = importlib.import_module(f"tidemark.streaming.{module}")
+        for name in sorted(vars(jobs)):
+            if name.startswith("STREAM_") and name.endswith("_SQL"):
+                yield pytest.param(jobs, name[:-4].lower(), getattr(jobs, name), id=f"streams.{name[:-4].lower()}")
 
 
 @pytest.mark.parametrize("folder", ["odd"])

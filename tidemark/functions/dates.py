@@ -58,6 +58,12 @@ def ntz_epoch_micros(ts: Column | str) -> Column:
             + (seconds * _MICROS_PER_SECOND).cast("bigint"))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of an instant."""
+    seconds = F.floor(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) / _MICROS_PER_SECOND)
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def ntz_micros_between(begin: Column | str, end: Column | str) -> Column:
     """Signed microseconds from ``begin`` to ``end`` (TIMESTAMP_NTZ), zone-independent."""
     return ntz_epoch_micros(end) - ntz_epoch_micros(begin)
