@@ -164,3 +164,43 @@ def is_leap_year(day: Column | str) -> Column:
     """True when the year of ``day`` is divisible by 4 and not by 100, or by 400."""
     y = F.year(F.col(day) if isinstance(day, str) else day)
     return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+
+
+# Where each pattern field stands in a TIMESTAMP_NTZ written as text, and how many digits it has.
+_TIME_FIELDS = {"yyyy": (1, 4), "yy": (3, 2), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2),
+                "SSS": (21, 3)}
+_TIME_FIELD = re.compile("|".join(_TIME_FIELDS))
+
+
+def wall_time_text(ts: Column | str, pattern: str) -> Column:
+    """A TIMESTAMP_NTZ written by ``pattern``, such as 'yyyy-MM-dd HH:mm:ss SSS' or 'yyMMddHHmmss'.
+
+    The fields are yyyy, yy, MM, dd, HH, mm, ss and SSS, everything else stands for itself.
+    Fractions are cut off, never rounded, and the session time zone plays no part.
+    """
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    padded = F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
+    parts, at = [], 0
+    for field in _TIME_FIELD.finditer(pattern):
+        parts += [F.lit(pattern[at:field.start()]), F.substring(padded, *_TIME_FIELDS[field[0]])]
+        at = field.end()
+    return F.concat(*parts, F.lit(pattern[at:]))
+
+
+def parse_wall_time(text: Column | str, pattern: str) -> Column:
+    """The TIMESTAMP_NTZ that ``text`` writes exactly by ``pattern``; null when it is none.
+
+    Fields as in :func:`wall_time_text`; ``yy`` is a year from 2000 on. A date without a time is
+    its midnight, and a time without a date falls on 1970-01-01.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    found, at, layout = {}, 0, ""
+    for field in _TIME_FIELD.finditer(pattern):
+        digits = _TIME_FIELDS[field[0]][1]
+        layout += re.escape(pattern[at:field.start()]) + f"[0-9]{{{digits}}}"
+        found[field[0]], at = F.substring(text, field.start() + 1, digits), field.end()
+    year = F.concat(F.lit("20"), found["yy"]) if "yy" in found else found.get("yyyy", F.lit("1970"))
+    date = F.concat_ws("-", year, *(found.get(name, F.lit("01")) for name in ("MM", "dd")))
+    time = F.concat_ws(":", *(found.get(name, F.lit("00")) for name in ("HH", "mm", "ss")))
+    whole = F.concat(date, F.lit(" "), time, F.lit("."), found.get("SSS", F.lit("000")))
+    return F.when(text.rlike(f"^{layout}{re.escape(pattern[at:])}\\z"), whole.try_cast("timestamp_ntz"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import parse_wall_time, wall_time_text
 from tidemark.functions.text import url_parts
 from tidemark.operators.ranking import sort_within_groups, top_n_per_group
 from tidemark.session import new_run_dir
@@ -97,6 +98,28 @@ def subject_hit_counts_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     return files.read_csv_schema(spark, out, "subject STRING, num BIGINT")
 
 
+# The written times, by column, and their patterns.
+EXPORT_TIMES = {"long_time": "yyyy-MM-dd HH:mm:ss SSS", "short_time": "yyMMddHHmmss", "clock": "HHmmss"}
+
+
+def hit_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed hits exported as CSV with a header line and read back, ``hit_time`` typed again.
+
+    Times are cut to the parts that their pattern has. Any character in subject or teacher
+    comes back as it was, and every hit is one line of the file, so large files can be split.
+    """
+    out = out_dir or new_run_dir(spark, "hit_log")
+    hits = parsed_hits(hits_table(spark, data_dir))
+    files.write_csv(hits.select(
+        "hit_id", *(files.one_line(name).alias(name) for name in ("subject", "teacher")),
+        *(wall_time_text("ts", pattern).alias(name) for name, pattern in EXPORT_TIMES.items())), out, header=True)
+    back = files.read_csv_header(spark, out)
+    return back.select(
+        F.col("hit_id").cast("bigint").alias("hit_id"),
+        *(files.from_one_line(name).alias(name) for name in ("subject", "teacher")), *EXPORT_TIMES,
+        parse_wall_time("long_time", EXPORT_TIMES["long_time"]).alias("hit_time"))
+
+
 def hit_epoch_millis(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Epoch milliseconds of each hit time read as a wall-clock time in ``zone``."""
     from tidemark.functions.dates import epoch_millis_in_zone
@@ -131,4 +154,9 @@ HITS_BY_SUBJECT_FOLDERS_SQL = _URL_PARTS_SQL + "SELECT hit_id, ts, subject, teac
 
 SUBJECT_HIT_COUNTS_CSV_SQL = _URL_PARTS_SQL + "SELECT subject, count(*)::BIGINT AS num FROM ok GROUP BY subject"
 
+HIT_LOG_EXPORT_SQL = _URL_PARTS_SQL + """
+SELECT hit_id, subject, teacher, strftime(ms, '%Y-%m-%d %H:%M:%S %g') AS long_time,
+       strftime(ms, '%y%m%d%H%M%S') AS short_time, strftime(ms, '%H%M%S') AS clock, ms AS hit_time
+FROM (SELECT *, date_trunc('milliseconds', ts) AS ms FROM ok)"""
+
 HIT_EPOCH_MILLIS_SQL = "SELECT hit_id, floor(epoch_us(ts) / 1000)::BIGINT AS epoch_ms FROM url_hits"

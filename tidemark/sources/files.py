@@ -37,6 +37,28 @@ CSV_EXACT = {
 }
 
 
+# Characters that end a line or have a meaning in CSV files, written as a backslash and a letter.
+_LINE_BREAKS = {"\n": "n", "\r": "r", "\u0000": "0"}
+
+
+def one_line(text: Column | str) -> Column:
+    """``text`` without line breaks or NUL, reversible by :func:`from_one_line`."""
+    text = F.replace(F.col(text) if isinstance(text, str) else text, F.lit("\\"), F.lit("\\\\"))
+    for mark, letter in _LINE_BREAKS.items():
+        text = F.replace(text, F.lit(mark), F.lit("\\" + letter))
+    return text
+
+
+def from_one_line(text: Column | str) -> Column:
+    """The text that :func:`one_line` was given."""
+    def restore(part: Column) -> Column:
+        for mark, letter in _LINE_BREAKS.items():
+            part = F.replace(part, F.lit("\\" + letter), F.lit(mark))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
+
+
 # --- readers -----------------------------------------------------------------------
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
