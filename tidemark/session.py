@@ -96,6 +96,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and all it holds. Only for files that the caller itself wrote in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used in a JDBC URL."""
     return path[len("file:"):] if path.startswith("file:") else path
