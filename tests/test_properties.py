@@ -47,13 +47,13 @@ row = st.tuples(
 
 
 @SETTINGS
-@given(st.lists(row, min_size=1, max_size=60), st.sampled_from([60, 600, 3600, 86400]))
-def test_gap_sessions_match_brute_force(spark, raw, chunk):
+@given(st.lists(row, min_size=1, max_size=60), st.sampled_from([60, 600, 3600, 86400]), st.sampled_from([1, 5, 1000]))
+def test_gap_sessions_match_brute_force(spark, raw, chunk, chunk_rows):
     rows = [(k, BASE + dt.timedelta(seconds=b), None if e is None else BASE + dt.timedelta(seconds=b + e), f)
             for k, b, e, f in raw]
     rows = rows + rows[: len(rows) // 3]  # repeated rows
     df = spark.createDataFrame(rows, "id bigint, begin_time timestamp_ntz, end_time timestamp_ntz, down_flow bigint")
-    got = gap_sessions(df, gap_seconds=600, chunk_seconds=chunk)
+    got = gap_sessions(df, gap_seconds=600, chunk_seconds=chunk, chunk_rows=chunk_rows)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_sessions(rows, 600)
 
 
@@ -121,15 +121,16 @@ coord = st.one_of(st.none(), st.integers(-16, 24).map(lambda v: v / 2))
 
 @SETTINGS
 @given(st.lists(box, min_size=1, max_size=8), st.lists(st.tuples(coord, coord), min_size=1, max_size=40),
-       st.sampled_from([0.5, 1.0, 3.0]))
-def test_region_lookup_matches_brute_force(spark, boxes, points, cell):
+       st.sampled_from([0, 1, 3]), st.sampled_from([1.0, 0.001, 90.0]))
+def test_region_lookup_matches_brute_force(spark, boxes, points, splits, scale):
     from tidemark.operators.regions import locate
-    regions = [(i + 1, f"P{i % 3}", f"C{i}", float(x), float(y), float(x + w), float(y + h))
+    regions = [(i + 1, f"P{i % 3}", f"C{i}", x * scale, y * scale, (x + w) * scale, (y + h * h) * scale)
                for i, (x, y, w, h) in enumerate(boxes)]
+    points = [tuple(v if v is None else v * scale for v in point) for point in points]
     rdf = spark.createDataFrame(regions, "region_id int, province string, city string, min_lon double, "
                                          "min_lat double, max_lon double, max_lat double")
     pdf = spark.createDataFrame(points + points[:3], "longitude double, latitude double")
-    got = sorted((tuple(r) for r in locate(pdf, rdf, cell_degrees=cell)
+    got = sorted((tuple(r) for r in locate(pdf, rdf, splits=splits)
                   .select("longitude", "latitude", "region_id").collect()), key=repr)
 
     def brute(x, y):
@@ -141,6 +142,22 @@ def test_region_lookup_matches_brute_force(spark, boxes, points, cell):
     assert got == sorted(((x, y, brute(x, y)) for x, y in points + points[:3]), key=repr)
 
 
+def test_large_and_crowded_regions_take_few_cells(spark):
+    from tidemark.operators.regions import locate, region_cells
+    rows = [(0, "World", "all", -180.0, -90.0, 180.0, 90.0)]
+    rows += [(i + 1, "Dense", str(i), 5 + i % 100 / 100, 5 + i // 100 / 100, 5.01 + i % 100 / 100, 5.01 + i // 100 / 100)
+             for i in range(10_000)]
+    regions = spark.createDataFrame(rows, "region_id int, province string, city string, min_lon double, "
+                                          "min_lat double, max_lon double, max_lat double")
+    cells = region_cells(regions).selectExpr("_level", "size(_cands) as n").collect()
+    assert sum(row.n == 1 for row in cells if row._level < 6) < 81
+    assert max(row.n for row in cells) <= 16
+    points = spark.createDataFrame([(5.505, 5.505), (-120.0, 40.0), (200.0, 0.0)], "longitude double, latitude double")
+    found = locate(points, regions.where("region_id > 0")).collect()
+    assert [row.region_id for row in found] == [50 * 100 + 50 + 1, None, None]
+    assert [row.province for row in locate(points, regions).collect()] == ["World", "World", None]
+
+
 pair = st.tuples(st.one_of(st.none(), st.sampled_from(["k1", "k2", "k3"])),
                  st.one_of(st.none(), st.integers(-3, 3).map(float)))
 

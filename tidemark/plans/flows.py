@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import elapsed_units, ntz_epoch_micros, ntz_micros_between
 from tidemark.operators.runs import gap_sessions
+from tidemark.operators.scans import even_chunks, running_before
 from tidemark.sources.tables import read_table
 
 
@@ -22,8 +23,8 @@ def flow_gap_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 600
                       chunk_seconds: int = 3600) -> DataFrame:
     """Each device's intervals merged into sessions split by gaps over ``gap_seconds``.
 
-    ``chunk_seconds`` sets how much of one device's time line one task sorts; lower it
-    when a single device produces more rows per hour than a task should hold.
+    ``chunk_seconds`` sets how much of one device's time line one task sorts, unless that
+    stretch holds too many rows and is cut further.
     """
     return sessions_from(flow_table(spark, data_dir), gap_seconds, chunk_seconds)
 
@@ -83,6 +84,38 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.select(wall_time.alias("hour"), "intervals", "bytes")
 
 
+def peak_online_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's largest number of devices online at once, and when it was first reached.
+
+    A device is online from an interval's begin up to its end. Of overlapping intervals of one
+    device, each adds only what the earlier ones don't cover. Comings and goings are summed per
+    moment before they are ordered, and both the devices' and the common time line are cut into
+    chunks, so neither a busy device nor a busy hour falls to one task.
+    """
+    hour, day = 3_600_000_000, 86_400_000_000
+    flows = flow_table(spark, data_dir).where("end_time > begin_time").select(
+        "id", ntz_epoch_micros("begin_time").alias("b"), ntz_epoch_micros("end_time").alias("e")).distinct()
+    flows = even_chunks(flows.withColumn("chunk", F.floor(F.col("b") / hour)), ["id"], "chunk", "b")
+    pieces = running_before(flows, ["id"], "chunk", ["b", "e"], "e", "covered", "max").select(
+        F.greatest("b", "covered").alias("b"), "e").where("e > b")
+    # A day that begins with devices online gets a moment of its own at midnight.
+    midnights = F.sequence(F.col("b") - F.pmod("b", F.lit(day)) + day, F.col("e") - 1, F.lit(day))
+    midnights = F.when(F.floor((F.col("e") - 1) / day) > F.floor(F.col("b") / day), midnights)
+    moments = pieces.select(F.inline(F.array(
+        F.struct(F.col("b").alias("at"), F.lit(1).alias("change")), F.struct(F.col("e").alias("at"), F.lit(-1).alias("change"))))).union(
+        pieces.select(F.explode(midnights).alias("at")).distinct().select("at", F.lit(0)))
+    moments = moments.groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour", F.floor(F.col("at") / hour))
+    online = running_before(moments, [], "hour", ["at"], "change", "before", "sum").select(
+        "at", F.floor(F.col("at") / day).cast("int").alias("day"),
+        (F.coalesce("before", F.lit(0)) + F.col("change")).alias("devices"))
+    peaks = online.groupBy("day").agg(F.max(F.struct("devices", (-F.col("at")).alias("at"))).alias("peak"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    since = F.make_dt_interval(secs=(F.pmod(-F.col("peak.at"), F.lit(day)) / 1_000_000).cast("decimal(18,6)"))
+    return peaks.where("peak.devices > 0").select(
+        F.date_from_unix_date("day").alias("day"), F.col("peak.devices").alias("devices"),
+        (epoch + F.make_dt_interval(days=F.col("day")) + since).alias("peak_start"))
+
+
 def flow_elapsed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed whole seconds, days, weeks, months and years from begin to end of each interval."""
     flows = flow_table(spark, data_dir).where(F.col("end_time").isNotNull())
@@ -132,6 +165,18 @@ SELECT make_timestamp(h * 3600000000) AS hour, count(*)::BIGINT AS intervals,
            * (least(e, (h + 1) * 3600000000) - greatest(b, h * 3600000000)) / (e - b) END)::DOUBLE AS bytes
 FROM h GROUP BY h"""
 
+PEAK_ONLINE_DEVICES_SQL = """
+WITH r AS (SELECT DISTINCT id, epoch_us(begin_time) AS b, epoch_us(end_time) AS e FROM flow_records
+           WHERE end_time > begin_time),
+c AS (SELECT *, max(e) OVER (PARTITION BY id ORDER BY b, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM r),
+p AS (SELECT greatest(b, coalesce(m, b)) AS b, e FROM c WHERE e > coalesce(m, b)),
+t AS (SELECT b AS us, 1 AS d FROM p UNION ALL SELECT e, -1 FROM p UNION ALL
+      SELECT unnest(range((b // 86400000000 + 1) * 86400000000, e, 86400000000)), 0 FROM p),
+s AS (SELECT us, sum(sum(d)) OVER (ORDER BY us) AS n FROM t GROUP BY us)
+SELECT CAST(make_timestamp(us) AS DATE) AS day, n::BIGINT AS devices, make_timestamp(us) AS peak_start
+FROM s WHERE n > 0
+QUALIFY row_number() OVER (PARTITION BY us // 86400000000 ORDER BY n DESC, us) = 1"""
+
 FLOW_ELAPSED_UNITS_SQL = """
 WITH e AS (SELECT id, begin_time, end_time,
                   trunc((epoch_us(end_time) - epoch_us(begin_time)) / 1000000.0)::BIGINT AS seconds,

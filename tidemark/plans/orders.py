@@ -120,6 +120,23 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), exact_money_sum("money").alias("revenue"))
 
 
+def customer_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and home province of every customer; lines without an integer cid are left out.
+
+    The home province has most of the customer's located orders, the first by name on a tie.
+    Lines are first reduced to one row per customer and province.
+    """
+    exact = F.col("money").try_cast(MONEY_DECIMAL)
+    visited = located_orders(spark, data_dir).where("cid is not null").groupBy("cid", "province").agg(
+        F.count("*").alias("n"), F.sum(exact).alias("exact"),
+        F.sum(F.col("money") - F.coalesce(exact.cast("double"), F.lit(0.0))).alias("rest"))
+    home = F.min_by("province", F.when(F.col("province").isNotNull(), F.struct(-F.col("n"), "province")))
+    return visited.groupBy("cid").agg(
+        F.sum("n").alias("orders"),
+        (F.coalesce(F.sum("exact").cast("double"), F.lit(0.0)) + F.sum("rest")).alias("revenue"),
+        F.count("province").alias("provinces"), home.alias("home_province"))
+
+
 def unlocated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed orders without coordinates or outside every region."""
     return located_orders(spark, data_dir).where(F.col("region_id").isNull()) \
@@ -231,6 +248,13 @@ REVENUE_BY_CITY_SQL = _ORDER_FIELDS_SQL + """
 SELECT province, city, count(*)::BIGINT AS orders, sum(CAST(money AS DECIMAL(38,10)))::DOUBLE AS revenue
 FROM located GROUP BY province, city"""
 
+CUSTOMER_ORDER_PROFILE_SQL = _ORDER_FIELDS_SQL + """
+, v AS (SELECT cid, province, count(*) AS n FROM located WHERE cid IS NOT NULL AND province IS NOT NULL GROUP BY ALL),
+h AS (SELECT cid, count(*) AS provinces, first(province ORDER BY n DESC, province) AS home FROM v GROUP BY cid)
+SELECT cid, count(*)::BIGINT AS orders, sum(CAST(money AS DECIMAL(38,10)))::DOUBLE AS revenue,
+       coalesce(any_value(provinces), 0)::BIGINT AS provinces, any_value(home) AS home_province
+FROM located LEFT JOIN h USING (cid) WHERE cid IS NOT NULL GROUP BY cid"""
+
 UNLOCATED_ORDERS_SQL = _ORDER_FIELDS_SQL + \
     "SELECT oid, money, longitude, latitude FROM located WHERE region_id IS NULL"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import fixed_offset_hour, fixed_offset_minute
 from tidemark.functions.text import space_tokens
 from tidemark.operators.records import RECORD_KEY, distinct_records, first_records
+from tidemark.operators.scans import running_before
 from tidemark.session import new_run_dir
 from tidemark.sources import files
 from tidemark.sources.tables import TABLE_NAMES, read_table
@@ -97,6 +98,28 @@ def table_row_counts(spark: SparkSession, data_dir: str, tables: tuple[str, ...]
     return out
 
 
+OFFSET_BLOCK = 1_000_000  # offsets of one partition that one task puts in order
+
+
+def record_log_audit(spark: SparkSession, data_dir: str, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Missing, redelivered and late records of each partition of the log.
+
+    A record is late when one before it has a later time. ``wait_seconds`` is how long a stream
+    has to wait for late records to lose none. Partitions are read in blocks of offsets, with the
+    latest time of each block carried to the next, so a few large partitions use many tasks.
+    """
+    records = records_table(spark, data_dir).groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("copies"), F.max(F.unix_micros("ts")).alias("at"))
+    records = records.withColumn("block", F.floor(F.col("offset") / block))
+    seen = running_before(records, ["topic", "partition"], "block", ["offset"], "at", "latest", "max")
+    delay = F.greatest(F.col("latest") - F.col("at"), F.lit(0))
+    return seen.groupBy("topic", "partition").agg(
+        F.count("*").alias("records"), F.sum(F.col("copies") - 1).alias("redelivered"),
+        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing"),
+        F.count_if(F.col("latest") > F.col("at")).alias("late"),
+        F.coalesce(F.ceil(F.max(delay) / 1_000_000), F.lit(0)).cast("bigint").alias("wait_seconds"))
+
+
 # --- consumer offsets ----------------------------------------------------------------
 
 def start_offsets_from(commits: DataFrame) -> DataFrame:
@@ -172,6 +195,15 @@ SELECT app_id, group_id, topic, "partition", coalesce(start_offset, 0) AS start_
        greatest(end_offset - coalesce(start_offset, 0), 0) AS lag
 FROM c JOIN e USING (topic) LEFT JOIN s USING (app_id, group_id, topic, "partition")"""
 
+RECORD_LOG_AUDIT_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", count(*) AS copies, max(epoch_us(ts)) AS us FROM broker_records GROUP BY ALL),
+s AS (SELECT *, max(us) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - us AS delay FROM r)
+SELECT topic, "partition", count(*)::BIGINT AS records, sum(copies - 1)::BIGINT AS redelivered,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing, count(*) FILTER (delay > 0)::BIGINT AS late,
+       ceil(greatest(coalesce(max(delay), 0), 0) / 1000000.0)::BIGINT AS wait_seconds
+FROM s GROUP BY topic, "partition\""""
+
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}" for t in TABLE_NAMES)
 
