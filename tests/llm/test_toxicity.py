@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm.conftest import by_id
 from tidemark.llm import toxicity
 
@@ -37,6 +39,22 @@ def test_held_out_accuracy(spark, corpus, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {i for i, row in scored.items() if not row.predicted}
 
 
+@pytest.mark.parametrize("share", [0.02, 0.15, 0.4])
+def test_positive_labels_alone_keep_clean_texts(spark, corpus, share):
+    draw = random.Random(2)
+    toxic = {i for i in range(3000) if draw.random() < share}
+    docs = corpus([" ".join(draw.choices(PLAIN, k=30) + (draw.choices(INSULTS, k=2) if i in toxic else []))
+                   for i in range(3000)])
+    labels = spark.createDataFrame([(i, 1) for i in sorted(toxic)[::2]], "doc_id long, toxic int")
+    kept = {row.doc_id for row in toxicity.drop_toxic(docs, labels).collect()}
+    clean = set(range(3000)) - toxic
+    assert len(clean - kept) <= 0.01 * len(clean)
+    # The estimated prior catches as much as the true one, up to a twentieth of the toxic texts.
+    informed = toxicity.learn(docs, labels, prior=share)
+    missed = docs.where(toxicity.toxicity(docs["text"], informed) < 0.5).where(docs["doc_id"].isin(list(toxic))).count()
+    assert len(toxic & kept) <= missed + 0.05 * len(toxic)
+
+
 def test_nothing_to_learn_from(spark, corpus):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(corpus(["a", None]), none).count() == 2

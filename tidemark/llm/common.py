@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``df`` has no column of that name."""
+    taken = {column.lower() for column in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet in the cluster's shared folder and read back.
 
@@ -45,12 +56,13 @@ def numbered(df: DataFrame, *order: str | Column, name: str = "row_no") -> DataF
     plus the sizes of the partitions before it. Only those sizes, one row per partition,
     are brought together and broadcast. Rows equal in ``order`` are numbered as they come.
     """
+    at, part, start = unused(df, "_at", "_part", "_start")
     placed = written(
         df.repartitionByRange(*order).sortWithinPartitions(*order)
-        .withColumn("_at", F.monotonically_increasing_id()), "numbered")
-    partition = F.shiftrightunsigned("_at", ROW_BITS)
-    starts = placed.groupBy(partition.alias("_part")).count().select(
-        "_part", (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_start"))
-    return (placed.join(F.broadcast(starts), partition == F.col("_part"))
-            .withColumn(name, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
-            .drop("_at", "_part", "_start"))
+        .withColumn(at, F.monotonically_increasing_id()), "numbered")
+    partition = F.shiftrightunsigned(at, ROW_BITS)
+    starts = placed.groupBy(partition.alias(part)).count().select(
+        part, (F.sum("count").over(Window.orderBy(part)) - F.col("count")).alias(start))
+    return (placed.join(F.broadcast(starts), partition == F.col(part))
+            .withColumn(name, F.col(start) + F.col(at).bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
+            .drop(at, part, start))

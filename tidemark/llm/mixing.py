@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import numbered, read_table, written
+from tidemark.llm.common import numbered, read_table, unused, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEEDS = 32
@@ -90,13 +90,16 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
                   most_repeats: float = 3.0) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it, columns unchanged."""
-    plan = mixing_plan(docs, weights, most_repeats)
-    times = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")) \
-        .withColumnRenamed("doc_id", "_doc_id")
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_doc_id", "_copies", "_copy"))
+    """``docs`` with each row repeated as often as the mix takes it, columns unchanged whatever their names.
+
+    Rows that repeat an id are all taken equally often. The text's length plays no part beyond its words.
+    """
+    taken_id, copies, copy = unused(docs, "_doc_id", "_copies", "_copy")
+    times = mixing_plan(docs, weights, most_repeats).where("copies > 0") \
+        .groupBy(F.col("doc_id").alias(taken_id)).agg(F.max("copies").alias(copies))
+    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col(taken_id)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+            .drop(taken_id, copies, copy))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, written
+from tidemark.llm.common import read_table, unused, written
 from tidemark.llm.rolling import Stretches, joined_bytes, mixed
 
 WORDS = 5
@@ -221,10 +221,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, all columns unchanged."""
-    found = near_copies(docs)
-    dropped = found.where("id != component_id").select(F.col("id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    """``docs`` with one document of each group of near copies, all columns unchanged whatever their names."""
+    name, = unused(docs, "_id")
+    dropped = near_copies(docs).where("id != component_id").select(F.col("id").alias(name)).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import numbered, read_table
+from tidemark.llm.common import numbered, read_table, unused
 
 ROUNDS = 4
 
@@ -57,18 +57,23 @@ def assign_shards(rows: DataFrame, *order: str, shards: int = 8, seed: int = 0)
 
     Rows are numbered in ``order`` (which should identify a row; rows equal in it may swap
     places) and their numbers permuted. Shard sizes differ by one row at most, and the
-    slots of a shard run from 0 without gaps. An empty table stays empty.
+    slots of a shard run from 0 without gaps. An empty table stays empty. Columns of any name
+    are kept, but for earlier ones named shard or slot, which are replaced.
     """
-    placed = numbered(rows, *order, name="_row")
-    place = permuted_number(F.col("_row"), rows.count(), seed)
-    return (placed.withColumn("_place", place)
-            .withColumn("shard", F.pmod("_place", F.lit(shards)).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
-            .drop("_row", "_place"))
+    row, at = unused(rows, "_row", "_place")
+    placed = numbered(rows, *order, name=row)
+    return (placed.withColumn(at, permuted_number(F.col(row), rows.count(), seed))
+            .withColumn("shard", F.pmod(at, F.lit(shards)).cast("int"))
+            .withColumn("slot", F.floor(F.col(at) / shards).cast("long"))
+            .drop(row, at))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot among eight shards of equal row counts."""
+    """Every document's shard and slot among eight shards of equal row counts.
+
+    Even row counts come first: equal texts may lie in different shards, since one group of
+    copies can be larger than a shard.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"),

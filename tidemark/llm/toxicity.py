@@ -4,6 +4,11 @@ Positive-unlabelled learning: unlabelled text holds some toxic documents too, so
 as "not toxic" is corrected by the toxic share of the corpus (the class prior). The
 corrected part may not fall below zero; when it would, the step goes the other way, which
 keeps a flexible model from fitting the few positives by heart.
+
+The class prior is the toxic share of the labelled rows where these include confirmed clean
+ones. With toxic examples alone it is estimated: a word can't be rarer in unlabelled text than
+the toxic documents there make it, so the word whose share falls most, from the toxic examples
+to the unlabelled text, bounds the prior.
 """
 
 from __future__ import annotations
@@ -33,10 +38,11 @@ def words_of(text: str | None) -> list[int]:
     return [zlib.crc32(word.encode()) for word in set(_WORDS.findall(text.lower()))] if text else []
 
 
-def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> dict[int, float]:
+def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float | None = None) -> dict[int, float]:
     """Word weights of a logistic model over documents as word hashes; the key -1 is the intercept.
 
-    Only words that the two samples use differently beyond chance have a weight.
+    Only words that the two samples use differently beyond chance have a weight. Without a
+    ``prior`` it is estimated from them.
     Minimises the non-negative risk prior * R_p(+) + max(0, R_u(-) - prior * R_p(-)) with Adam.
     """
     docs = positive + unlabelled
@@ -47,6 +53,12 @@ def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     share = both / len(docs)
     error = np.sqrt(share * (1 - share) * (1 / len(positive) + 1 / len(unlabelled)))
     telling = np.abs(toxic / len(positive) - (both - toxic) / len(unlabelled)) > EVIDENCE * error
+    if prior is None:
+        among_unlabelled, marks = (both - toxic) / len(unlabelled), telling & (toxic / len(positive) > share)
+        # One standard error more, so that a word rare by chance doesn't set the bound.
+        bound = (among_unlabelled + np.sqrt((among_unlabelled + 1 / len(unlabelled)) / len(unlabelled)))[marks] \
+            / (toxic / len(positive))[marks]
+        prior = float(np.clip(bound.min(initial=0.5), 0.001, 0.99))
     held = telling[word]
     row, word, names = row[held], (np.cumsum(telling) - 1)[word[held]], names[telling]
     is_positive = np.arange(len(docs)) < len(positive)
@@ -79,17 +91,18 @@ def _word_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"words": [sorted(words_of(text)) for text in batch["text"]]})
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
+def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None, positives: int = POSITIVES,
+          unlabelled: int = UNLABELLED) -> dict[int, float]:
     """A model from the documents outside fold 0 and their ``toxic`` labels.
 
-    The samples are the first documents in the order of a hash of their ids, and copies in
-    them count once. Without a
-    toxic or an unlabelled example every text scores 0. The prior is the toxic share of
-    the labelled rows.
+    At most ``positives`` toxic and ``unlabelled`` other documents are learnt from, the first in
+    the order of a hash of their ids; copies in them, and repeated rows, count once. ``prior`` is the toxic share
+    of the corpus, worked out when not given. Without a toxic or an unlabelled example every
+    text scores 0.
     """
     learning = labels.where((_fold(F.col("doc_id")) != 0) & F.col("toxic").isNotNull()) \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = learning.agg(F.avg("toxic")).first()[0]
+    toxic_share = learning.agg(F.avg("toxic")).first()[0]
 
     def sample(ids: DataFrame, most: int) -> list[np.ndarray]:
         chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumnRenamed("doc_id", "_id")
@@ -98,13 +111,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
         return [np.frombuffer(words, np.int64) for words in sorted(
             {words.values.to_numpy().tobytes() for words in found["words"]})]
 
-    if not prior:
+    if not toxic_share:
         return {-1: -30.0}
-    positive = sample(learning.where("toxic = 1").select("doc_id"), POSITIVES)
-    unlabelled = sample(docs.where(_fold(F.col("doc_id")) != 0).select("doc_id"), UNLABELLED)
-    if not positive or not unlabelled:
+    toxic_docs = sample(learning.where("toxic = 1").select("doc_id"), positives)
+    other_docs = sample(docs.where(_fold(F.col("doc_id")) != 0).select("doc_id"), unlabelled)
+    if not toxic_docs or not other_docs:
         return {-1: -30.0}
-    return fit_nnpu(positive, unlabelled, min(float(prior), 0.99))
+    return fit_nnpu(toxic_docs, other_docs, prior or (float(toxic_share) if toxic_share < 1 else None))
 
 
 def toxicity(text: Column, model: dict[int, float]) -> Column:
@@ -119,7 +132,7 @@ def toxicity(text: Column, model: dict[int, float]) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score 0.5 or more, all columns unchanged."""
+    """``docs`` without those that score 0.5 or more, all columns unchanged, repeated rows included."""
     return docs.where(toxicity(F.col("text"), learn(docs, labels)) < 0.5)
 
 
