@@ -20,7 +20,7 @@ def _cases():
             if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, query) \
                     and getattr(mod, query).__module__ == mod.__name__:
                 yield pytest.param(mod, query, getattr(mod, name), id=f"{m}.{query}")
-    for module in ("jobs", "daily"):
+    for module in ("jobs", "daily", "history"):
         jobs = importlib.import_module(f"tidemark.streaming.{module}")
         for name in sorted(vars(jobs)):
             if name.startswith("STREAM_") and name.endswith("_SQL"):
