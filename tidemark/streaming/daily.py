@@ -1,8 +1,7 @@
 """Daily reports over record streams that stay right when records come late or are replaced.
 
-* Revenue: only the newest message of an order counts. Spark keeps it as state per order; when
-  a newer one arrives, the old amount is taken back from its day and province and the new one
-  added to its own.
+* Revenue: only the newest message of an order counts. When a newer one arrives, the old amount
+  is taken back from its day and province and the new one added to its own.
 * Top words: counts are stored by day. A batch updates the lists of the days that its records
   belong to, however old those are, and reads no other day's counts.
 
@@ -11,13 +10,9 @@ Each batch writes a folder of its own, which it replaces when it runs again afte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.dates import utc_day
 from tidemark.functions.text import space_tokens
@@ -29,38 +24,29 @@ from tidemark.session import new_run_dir
 from tidemark.streaming.jobs import _RECORDS_SQL, UNTIL_DONE, Trigger, all_records, order_messages, topic_records
 from tidemark.streaming.positions import as_first_kept, each_record_once, stream_folder
 
-VERSION = ["ts_us", "partition", "offset"]      # the newest message has the greatest
-MESSAGE = "ts_us long, partition int, offset long, total_money double"
-CHANGE = "oid string, ts_us long, total_money double, orders long"
+# A message's fields in the order that tells which is the newest.
+VERSION = ["ts", "partition", "offset", "total_money"]
+MESSAGES = "oid string, ts timestamp, `partition` int, `offset` bigint, total_money double, batch_id bigint"
 REVENUE_CHANGES = "day date, province string, total_money double, orders long"
 DAY_COUNTS = "day date, word string, counts long"
 
 
 # --- revenue per day and province -------------------------------------------------------
 
-def _replace_message(key: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order's new messages change: -1 for the one that counted until now, 1 for the newest."""
-    before = state.get if state.exists else None
-    newest = before
-    for frame in messages:
-        last = frame.sort_values(VERSION).iloc[-1]
-        message = int(last.ts_us), int(last.partition), int(last.offset), float(last.total_money)
-        if newest is None or message[:3] > tuple(newest)[:3]:
-            newest = message
-    if newest != before:
-        state.update(newest)
-        rows = [(before, -1)] * (before is not None) + [(newest, 1)]
-        yield pd.DataFrame([(key[0], m[0], m[3], n) for m, n in rows], columns=["oid", "ts_us", "total_money", "orders"])
-
-
-def order_changes(records: DataFrame) -> DataFrame:
-    """The stream of amounts that come to count (``orders`` 1) or no longer do (-1), per order.
-
-    Messages may arrive in any order, and copies change nothing. State is one message per order.
+def newest_changes(messages: DataFrame, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` of ``messages`` changes: (oid, the fields of VERSION, orders).
+
+    ``orders`` is 1 for a message that counts from now on and -1 for the one that did before.
+    ``messages`` holds those of earlier batches too; copies and older messages change nothing.
     """
-    valid = order_messages(topic_records(records, ORDER_TOPIC)).where("valid")
-    return valid.select("oid", F.unix_micros("ts").alias("ts_us"), "partition", "offset", "total_money") \
-        .groupBy("oid").applyInPandasWithState(_replace_message, CHANGE, MESSAGE, "update", GroupStateTimeout.NoTimeout)
+    touched = messages.where(F.col("batch_id") == batch_id).select("oid").distinct()
+    message = F.struct(*VERSION)
+    newest = messages.join(touched, "oid", "left_semi").groupBy("oid").agg(
+        F.max(message).alias("now"), F.max(F.when(F.col("batch_id") < batch_id, message)).alias("before"))
+    return newest.where(~F.col("now").eqNullSafe(F.col("before"))).select("oid", F.explode(F.array(
+        F.struct(F.col("now").alias("m"), F.lit(1).alias("orders")),
+        F.struct(F.col("before").alias("m"), F.lit(-1).alias("orders")))).alias("c")) \
+        .where("c.m is not null").select("oid", "c.m.*", "c.orders")
 
 
 def order_places(order_lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -72,29 +58,34 @@ def order_places(order_lines: DataFrame, regions: DataFrame) -> DataFrame:
 
 def daily_province_revenue(records: DataFrame, places: DataFrame, out_dir: str, checkpoint: str,
                            trigger: Trigger = UNTIL_DONE) -> StreamingQuery:
-    """Write each batch's changes to the revenue per UTC day and province; :func:`revenue_so_far` adds them up.
+    """Write each batch's changes to the revenue per UTC day and province; :func:`current_revenue` adds them up.
 
     ``places`` (oid, province) is kept as it is when the stream first starts, so an amount is
-    taken back from the province that it was added to.
+    taken back from the province that it was added to. Under ``out_dir``, ``newest`` holds each
+    batch's newest message per order, and ``changes`` what it changed.
     """
-    folder = stream_folder(records.sparkSession, out_dir, checkpoint)
+    spark = records.sparkSession
+    stored, changes = (stream_folder(spark, f"{out_dir}/{name}", checkpoint) for name in ("newest", "changes"))
     places = as_first_kept(places, checkpoint, "order_places")
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        day = utc_day(F.timestamp_micros("ts_us"))
-        (changes.join(places, "oid", "left").groupBy(day.alias("day"), "province", "total_money")
-         .agg(F.sum("orders").alias("orders")).where("orders <> 0")
-         .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
-
-    return (order_changes(records).writeStream.outputMode("update").foreachBatch(write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order_messages(batch).where("valid").groupBy("oid").agg(F.max(F.struct(*VERSION)).alias("m")) \
+            .select("oid", "m.*").write.mode("overwrite").parquet(f"{stored}/batch_id={batch_id}")
+        messages = spark.read.schema(MESSAGES).parquet(stored).where(F.col("batch_id") <= batch_id)
+        (newest_changes(messages, batch_id).join(places, "oid", "left")
+         .groupBy(utc_day("ts").alias("day"), "province", "total_money").agg(F.sum("orders").alias("orders"))
+         .where("orders <> 0").write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}"))
+
+    return (topic_records(records, ORDER_TOPIC).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def revenue_so_far(changes: DataFrame) -> DataFrame:
-    """``orders`` and ``revenue`` per (day, province) from the changes written so far.
+def current_revenue(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """``orders`` and ``revenue`` per (day, province) after the last batch.
 
     Equal amounts are counted before any are added, so what was taken back leaves no rounding error.
     """
+    changes = spark.read.schema(REVENUE_CHANGES).parquet(stream_folder(spark, f"{out_dir}/changes", checkpoint))
     counted = changes.groupBy("day", "province", "total_money").agg(F.sum("orders").alias("orders")).where("orders <> 0")
     return counted.withColumn("amount", F.col("total_money") * F.col("orders")).groupBy("day", "province").agg(
         F.sum("orders").alias("orders"), exact_money_sum("amount").alias("revenue"))
@@ -104,9 +95,8 @@ def stream_daily_province_revenue(spark: SparkSession, data_dir: str, out_dir: s
     """Orders and revenue per UTC day and province, each order counted with its newest message."""
     base = out_dir or new_run_dir(spark, "daily_province_revenue")
     places = order_places(order_lines_table(spark, data_dir), regions_table(spark, data_dir))
-    daily_province_revenue(all_records(spark, data_dir), places, f"{base}/changes", f"{base}/checkpoint") \
-        .awaitTermination()
-    return revenue_so_far(spark.read.schema(REVENUE_CHANGES).parquet(f"{base}/changes"))
+    daily_province_revenue(all_records(spark, data_dir), places, base, f"{base}/checkpoint").awaitTermination()
+    return current_revenue(spark, base, f"{base}/checkpoint")
 
 
 # --- top words per day ------------------------------------------------------------------
