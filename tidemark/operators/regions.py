@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 ORIGIN = -512.0   # the square's lower left corner on both axes; its side is 1024 degrees
 SIDE = 1024.0
-LEVELS = 26       # the finest cells are about a metre wide
-SPLITS = 3        # levels by which a region's cells are finer than the region: up to 81 cells
+LEVELS = 28       # the finest cells are less than a metre wide
+STEP = 4          # levels from one that is used to the next
+SPLITS = 2        # levels by which a region's cells may be finer than the region: up to 25 cells
 REGION = ["region_id", "province", "city", "min_lon", "min_lat", "max_lon", "max_lat"]
 
 
@@ -38,7 +39,7 @@ def region_cells(regions: DataFrame, splits: int = SPLITS) -> DataFrame:
     """
     filled = regions.select(*REGION).where("min_lon < max_lon and min_lat < max_lat")
     longer = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-    level = F.floor((F.log2(F.lit(SIDE) / longer) + splits) / 2) * 2
+    level = F.floor((F.log2(F.lit(SIDE) / longer) + splits) / STEP) * STEP
     covered = filled.withColumn("_level", F.greatest(F.lit(0), F.least(F.lit(LEVELS), level)).cast("int"))
     for axis, side in (("_cx", "lon"), ("_cy", "lat")):
         covered = covered.withColumn(axis, F.explode(F.sequence(
