@@ -96,9 +96,9 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None, positi
     """A model from the documents outside fold 0 and their ``toxic`` labels.
 
     At most ``positives`` toxic and ``unlabelled`` other documents are learnt from, the first in
-    the order of a hash of their ids; copies in them, and repeated rows, count once. ``prior`` is the toxic share
-    of the corpus, worked out when not given. Without a toxic or an unlabelled example every
-    text scores 0.
+    the order of a hash of their ids; copies in them, and repeated rows, count once. ``prior`` is
+    the toxic share of the corpus, worked out when not given. Without a toxic or an unlabelled
+    example every text scores 0.
     """
     learning = labels.where((_fold(F.col("doc_id")) != 0) & F.col("toxic").isNotNull()) \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
