@@ -57,5 +57,24 @@ def test_matches_all_pairs(corpus, seed):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_loosely_similar_group(corpus, seed):
+    """Copies around the least similarity, some linked only through changes that they share; made up for the test."""
+    draw = random.Random(seed)
+    base = [f"w{i}" for i in range(120)]
+    changes = [(draw.randrange(120), f"c{i}") for i in range(14)]
+    texts = []
+    for _ in range(150):
+        copy = base[:draw.choice([90, 110, 120, 120])]
+        for at, word in draw.sample(changes, draw.randint(0, 7)) + [
+                (draw.randrange(120), f"own{draw.random()}") for _ in range(draw.randint(0, 3))]:
+            copy[at:at + draw.randint(0, 2)] = [word]
+        texts.append(" ".join(copy))
+    _, label = brute_force(texts)
+    assert 2 < len(set(label)) < 140
+    found = by_id(near_copies.near_copies(corpus(list(enumerate(texts)))), "id")
+    assert [found[i].component_id for i in range(len(texts))] == label
+
+
 def test_empty_table(corpus):
     assert near_copies.near_copies(corpus([])).count() == 0

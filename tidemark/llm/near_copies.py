@@ -8,21 +8,24 @@ rules only:
 2. If two sets link, then in any common order of the n-grams they share several among the
    first third of each. A first pass in hash order keeps the documents that share enough.
 3. Among those, n-grams are ordered from rare to common, and documents that share one of
-   the first quarter are compared. In each round a list's largest connected group sends one
-   member to meet the documents outside it, another one each time. What is still apart in
-   the end is compared pair by pair, so a large group of copies costs a few comparisons per
-   member, and no link is left out.
-4. A comparison is cut along the n-gram order: each fragment counts its own overlap, and
-   the partial counts are summed per pair.
+   the first quarter meet in a group. A group is not compared pair by pair: each member is
+   compared with the group's centre only, the member with the most common n-grams.
+4. Members near the centre are connected through it. One that is far from it differs from
+   the centre in many n-grams, and whoever links with it must differ from the centre in
+   much the same ones. Few do, and only those are compared, so a large group of loosely
+   similar texts takes little more work than its own size, and no link is left out.
+5. A comparison is cut along the n-gram order: each fragment counts its own part, and the
+   partial counts are summed per pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, unused, written
@@ -32,8 +35,7 @@ WORDS = 5
 SHARE = 75            # least intersection, in hundredths of the union
 EXTRA = 12            # the first pass looks at n/EXTRA n-grams beyond the quarter it must
 FRAGMENTS = 4
-ROUNDS = 2            # of comparisons with single members
-MEMBERS = 4           # different members that a group sends out in a round, over all lists
+SCALE = 1.34          # sizes of linked documents differ by less than this factor
 SLICE = 256           # documents hashed at a time
 
 _BLANK = np.zeros(256, bool)
@@ -78,35 +80,39 @@ def _least_overlap(size: np.ndarray) -> np.ndarray:
     return -(-size * SHARE // 100)
 
 
-def _hashed(whole: bool):
-    """Map documents to their set's size, two order-free digests, and n-grams.
-
-    The n-grams are all, or those that the first pass looks at.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                part = batch.slice(at, SLICE)
-                sets = shingle_sets(part.column(1))
-                sizes = np.array([len(s) for s in sets])
-                kept = sizes if whole else np.minimum(sizes, sizes - _least_overlap(sizes) - (-sizes // EXTRA))
-                grams = np.concatenate([s[:k] for s, k in zip(sets, kept)]).view(np.int64)
-                digest = [np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                          np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), *map(pa.array, digest),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(grams))],
-                    ["id", "size", "one", "two", "grams"])
-    return run
-
-
-def _sets(docs: DataFrame, whole: bool) -> DataFrame:
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(_hashed(whole), f"id {kind}, size long, one long, two long, grams array<long>")
-
-
-def _linked(overlap: Column, size: Column, other: Column) -> Column:
-    return overlap * 100 >= (size + other - overlap) * SHARE
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Map documents to their set's size, two order-free digests, and the n-grams that the first pass looks at."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            part = batch.slice(at, SLICE)
+            sets = shingle_sets(part.column(1))
+            sizes = np.array([len(s) for s in sets])
+            kept = np.minimum(sizes, sizes - _least_overlap(sizes) - (-sizes // EXTRA))
+            digest = [np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
+                      np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes, pa.int64()), *map(pa.array, digest),
+                 _lists([s[:k] for s, k in zip(sets, kept)])], ["id", "size", "one", "two", "grams"])
+
+
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Map documents to their n-grams, cut into fragments by value; a fragment may be empty."""
+    cuts = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            part = batch.slice(at, SLICE)
+            sets = shingle_sets(part.column(1))
+            places = pa.array(np.repeat(np.arange(len(sets)), FRAGMENTS))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(places), pa.array(np.repeat([len(s) for s in sets], FRAGMENTS), pa.int64()),
+                 pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets))),
+                 _lists([piece for s in sets for piece in np.split(s, np.searchsorted(s, cuts))])],
+                ["id", "size", "fragment", "grams"])
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
 def _may_be_near(sets: DataFrame) -> DataFrame:
@@ -143,60 +149,92 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The linked ones of ``pairs`` (a, b), by overlaps counted per fragment and summed."""
+    """``pairs`` (a, b) with both sizes and, per fragment, the n-grams that only one of the two has."""
     one = parts.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("grams").alias("of_a"))
     other = parts.select(F.col("id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("grams").alias("of_b"))
-    counted = pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b").agg(
-        F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
-    return counted.where(_linked(F.col("overlap"), F.col("size_a"), F.col("size_b"))).select("a", "b")
+    return pairs.join(one, "a").join(other, ["b", "fragment"]).select(
+        "a", "b", "size_a", "size_b",
+        F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("differing"))
+
+
+def _counted(compared: DataFrame) -> DataFrame:
+    """The fragments' differences summed per pair, as ``apart``, and whether the two are ``linked``.
+
+    With d differing n-grams in sets of n in all, the intersection is (n - d) / 2 and the union (n + d) / 2.
+    """
+    return compared.groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size("differing")).alias("apart")).withColumn(
+        "linked", F.col("apart") * (100 + SHARE) <= (F.col("size_a") + F.col("size_b")) * (100 - SHARE))
+
+
+def _centres(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a document and the centre of a group it belongs to.
+
+    Documents that share a listed n-gram and are of like size form a group. Its centre is the most
+    typical document that its members meet in any of their groups, so groups of similar texts agree on one.
+    """
+    scale = F.floor(F.log("size") / math.log(SCALE))
+    rows = lists.select("gram", F.explode(F.array(scale, scale + 1)).alias("scale"), "id",
+                        F.struct("typical", "id").alias("top"))
+    tops = rows.groupBy("gram", "scale").agg(
+        F.max("top").alias("top"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = written(rows.drop("top").join(tops, ["gram", "scale"]), "groups")
+    met = rows.groupBy("id", "scale").agg(F.max("top").alias("top"))
+    centres = rows.drop("top").join(met, ["id", "scale"]).groupBy("gram", "scale").agg(F.max("top")["id"].alias("b"))
+    return rows.join(centres, ["gram", "scale"]).select(F.col("id").alias("a"), "b").where("a != b").distinct()
+
+
+def _far_pairs(compared: DataFrame, counted: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) not connected yet that may link, at least one of them far from their common centre.
+
+    Two documents differ in exactly those n-grams in which one of them, but not both, differs from the
+    centre. A far one has more differences than a link allows, so its partner must share more than half of
+    its own, give or take the difference in size. Ordered from rare to common, one of those comes early.
+    """
+    members = counted.join(labels, F.col("a") == F.col("node"), "left").select(
+        "a", "b", "apart", "linked", F.coalesce("label", "a").alias("label"))
+    open_centres = counted.where("not linked").select("b").distinct()
+    rows = compared.join(open_centres, "b", "left_semi").select(
+        "a", "b", "size_a", "size_b", F.explode("differing").alias("gram"))
+    rows = rows.join(rows.groupBy("b", "gram").count().where("count > 1"), ["b", "gram"]).join(members, ["a", "b"])
+    own = Window.partitionBy("a", "b")
+    # Differences of one member only are the rarest and come first, but match nothing.
+    place = F.row_number().over(own.orderBy("count", "gram")) + F.col("apart") - F.count("*").over(own)
+    shared = F.floor((F.col("apart") * (100 + SHARE) + (F.col("size_b") - F.col("size_a")) * (100 - SHARE))
+                     / (2 * (100 + SHARE))) + 1
+    rows = written(rows.withColumn("place", place).withColumn("early", F.col("place") <= F.col("apart") - shared + 1)
+                   .where("early or not linked").drop("count", "size_b"), "differences")
+    far = rows.where("not linked")
+    other = rows.where("early").select("b", "gram", *[F.col(c).alias(f"other_{c}") for c in (
+        "a", "size_a", "apart", "linked", "label", "place")])
+    # Beyond this n-gram and those before it, both can share at most what follows in each.
+    room = F.least("place", "other_place") + F.least(
+        F.col("apart") - F.col("place"), F.col("other_apart") - F.col("other_place"))
+    least = F.col("apart") + F.col("other_apart") - 2 * room
+    return far.join(other, ["b", "gram"]).where(
+        (F.col("label") != F.col("other_label"))
+        & (F.col("other_linked") | (F.col("early") & (F.col("a") < F.col("other_a"))))
+        & (least * (100 + SHARE) <= (F.col("size_a") + F.col("other_size_a")) * (100 - SHARE))
+    ).select("a", F.col("other_a").alias("b")).distinct()
 
 
 def _links(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Links that connect all documents of ``near`` that any chain of links connects."""
-    sets = _sets(docs.join(near, "id", "left_semi").dropDuplicates(["id"]), whole=True)
-    fragment = F.floor((F.shiftrightunsigned("gram", 1) / float(1 << 63)) * FRAGMENTS).cast("int")
-    grams = written(sets.select("id", "size", F.explode("grams").alias("gram")), "n-grams")
-    parts = written(grams.groupBy("id", "size", fragment.alias("fragment")).agg(
-        F.collect_list("gram").alias("grams")), "fragments")
-    common = grams.groupBy("gram").count().where("count > 1")
-    shared = grams.join(common, "gram")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
-    held = F.count("*").over(Window.partitionBy("id"))
+    kind = docs.schema["id"].dataType.simpleString()
+    parts = written(docs.join(near, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
+        _fragments, f"id {kind}, size long, fragment int, grams array<long>"), "fragments")
+    grams = parts.select("id", "size", F.explode("grams").alias("gram"))
+    shared = grams.join(grams.groupBy("gram").count().where("count > 1"), "gram")
+    own = Window.partitionBy("id")
+    place = F.row_number().over(own.orderBy("count", "gram"))
     first = F.col("size") - F.ceil(F.col("size") * SHARE / 100) + 1
     # N-grams of one document only are the rarest and come first, but match nothing.
-    lists = written(shared.withColumn("place", place + F.col("size") - held).where(F.col("place") <= first)
-                    .select("gram", "id", "size", "place"), "lists")
-
-    nothing = sets.sparkSession.createDataFrame([], parts.select(
-        F.col("id").alias("a"), F.col("id").alias("b")).schema)
-    tried, links = nothing, nothing
-    for turn in range(ROUNDS + 1):
-        labelled = lists.join(components(links), F.col("id") == F.col("node"), "left").select(
-            "gram", "id", "size", "place", F.coalesce("label", "id").alias("label"))
-        largest = labelled.groupBy("gram", "label").count().groupBy("gram").agg(
-            F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
-        open_lists = written(labelled.join(largest.where("n > 1").drop("n"), "gram"), "open-lists")
-        if turn == ROUNDS:
-            break
-        draw = F.xxhash64("id", F.pmod("gram", F.lit(MEMBERS)), F.lit(turn))
-        sent = open_lists.where("label = main").groupBy("gram").agg(F.min_by("id", draw).alias("a"))
-        pairs = written(open_lists.where("label != main").join(sent, "gram").select("a", F.col("id").alias("b"))
-                        .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried, links = tried.union(pairs), links.union(written(_compared(pairs, parts), "links"))
-    right = open_lists.where("label != main").select(
-        "gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "place", "label")])
-    # Beyond the shared n-gram and those before it in the shorter prefix, both can share at
-    # most what follows in each.
-    room = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    rest = open_lists.join(right, "gram").where(
-        (F.col("label") != F.col("other_label"))
-        & ((F.col("label") == F.col("main")) | (F.col("id") < F.col("other_id")))
-        & _linked(F.least("size", "other_size"), F.col("size"), F.col("other_size"))
-        & _linked(room + F.least("place", "other_place"), F.col("size"), F.col("other_size")))
-    rest = rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    rest = written(rest.join(tried, ["a", "b"], "left_anti").join(
-        tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    return links.union(_compared(rest, parts))
+    lists = shared.select("gram", "id", "size", (place + F.col("size") - F.count("*").over(own)).alias("place"),
+                          (F.sum("count").over(own) / F.col("size")).alias("typical")).where(F.col("place") <= first)
+    compared = written(_compared(written(_centres(written(lists, "lists")), "pairs"), parts), "compared")
+    counted = written(_counted(compared), "counted")
+    links = counted.where("linked").select("a", "b")
+    pairs = written(_far_pairs(compared, counted, components(links)), "pairs")
+    return links.union(_counted(_compared(pairs, parts)).where("linked").select("a", "b"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,7 +246,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     one is compared with other documents.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sets = written(_sets(docs, whole=False), "sets")
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = written(docs.mapInArrow(_hashed, f"id {kind}, size long, one long, two long, grams array<long>"), "sets")
     filled = sets.where("size > 0")
     near = written(_may_be_near(filled), "near")
     groups = components(_links(docs, near))
