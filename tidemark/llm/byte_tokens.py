@@ -2,10 +2,10 @@
 
 A text is split into words by the vocabulary's pattern. Texts lie together in blocks; a
 block keeps its distinct words and, for each position of its texts, the word's place among
-them. Only the distinct words are exploded and shuffled, by word: each is encoded once for
-the whole corpus, its ids go back to every block that holds it, and the block puts them in
-order by position. So a word that makes up a twentieth of all text costs one row per block,
-and the positions are never moved.
+them. Only the distinct words are exploded and shuffled, in buckets by their hash: each is
+encoded once for the whole corpus, its ids go back to every block that holds it, and the
+block puts them in order by position. So a word that makes up a twentieth of all text is
+sent once per block, and the positions are never moved.
 
 Decoding joins the ids with the table of token bytes. The vocabulary fixes that table's size,
 so every task gets a copy.
@@ -17,6 +17,8 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                      r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 BLOCK = 16 << 20  # bytes of text in a block; a longer text is a block of its own
+BUCKETS = 8       # of words, for each shuffle partition; a task remembers the words of one bucket at a time
 UNKNOWN = "�".encode()
 
 
@@ -61,22 +64,44 @@ def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, last - first) for first, last in zip([0, *cuts], [*cuts, len(batch)]) if last > first)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents (id, text): their distinct words, and by position each word's place among them."""
-    block = TaskContext.get().partitionId() << ROW_BITS
-    for batch in batches:
-        for part in _parts(batch, pc.binary_length(batch.column(1))):
-            found, ends = [], []
-            for text in part.column(1).to_pylist():
-                found += WORD.findall(text or "")
-                ends.append(len(found))
-            words = pa.array(found, pa.string()).dictionary_encode()
-            columns = part.column(0), pa.array(ends, pa.int64()), words.indices, words.dictionary
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-                                      for column in columns)],
-                ["block", "ids", "ends", "places", "words"])
-            block += 1
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their lowest bytes first, then the next ones: small numbers compress well."""
+    return np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(pieces: pa.Array) -> np.ndarray:
+    numbers = [np.ascontiguousarray(np.frombuffer(piece, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+               for piece in pieces.to_pylist()]
+    return np.concatenate([np.empty(0, np.int32), *numbers])
+
+
+def _list_of(column: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+
+
+def _blocks(buckets: int):
+    """Map documents (id, text) to blocks: distinct words by bucket, and by position each word's place among them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << ROW_BITS
+        for batch in batches:
+            for part in _parts(batch, pc.binary_length(batch.column(1))):
+                found = pa.chunked_array([pa.array(WORD.findall(text.as_py() or ""), pa.string())
+                                          for text in part.column(1)])
+                ends = np.cumsum([len(words) for words in found.chunks])
+                found = found.dictionary_encode().unify_dictionaries().combine_chunks()
+                bucket = np.array([crc32(word.encode()) % buckets for word in found.dictionary.to_pylist()], np.int64)
+                order = np.argsort(bucket, kind="stable")
+                place = np.empty(len(order), np.int32)
+                place[order] = np.arange(len(order))
+                words = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32()),
+                    found.dictionary.take(pa.array(order)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), *map(_list_of, (part.column(0), pa.array(ends, pa.int64()),
+                                                        pa.array(place[found.indices.to_numpy()]), words))],
+                    ["block", "ids", "ends", "places", "words"])
+                block += 1
+    return run
 
 
 def _taken(pieces: pa.Array, places: pa.Array, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -90,9 +115,11 @@ def _taken(pieces: pa.Array, places: pa.Array, ends: np.ndarray) -> tuple[pa.Arr
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            ids, ends, places, found = (batch.column(name).slice(row, 1).flatten()
-                                        for name in ("ids", "ends", "places", "found"))
-            taken, bounds = _taken(found, places, ends.to_numpy())
+            ids, ends, places, counts, found = (batch.column(name).slice(row, 1).flatten()
+                                                for name in ("ids", "ends", "places", "counts", "found"))
+            of_words = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(_unpacked(counts))), pa.int32()), pa.array(_unpacked(found)))
+            taken, bounds = _taken(of_words, places, ends.to_numpy())
             yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, taken.flatten())],
                                              ["id", "token_ids"])
 
@@ -104,24 +131,34 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     do no harm. Special tokens are ordinary text.
     """
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, last, ids = _encoding(ranks), None, []
+        encoding, last, known = _encoding(ranks), None, {}
         for batch in batches:
-            found = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, ids = word, encoding.encode_ordinary(word)
-                found.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))],
-                                             ["block", "place", "found"])
+            counts, found = [], []
+            for bucket, words in zip(batch.column(1).to_pylist(), batch.column(2)):
+                if bucket != last:
+                    last, known = bucket, {}
+                words = words.as_py()
+                for word in words:
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word)
+                ids = [known[word] for word in words]
+                counts.append(_packed(np.array(list(map(len, ids)))))
+                found.append(_packed(np.fromiter(chain.from_iterable(ids), np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(counts, pa.binary()), pa.array(found, pa.binary())],
+                ["block", "bucket", "counts", "found"])
 
     kind = docs.schema[id_col].dataType.simpleString()
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = bucketed(docs.select(id_col, text_col).mapInArrow(
-        _blocks, f"block long, ids array<{kind}>, ends array<long>, places array<int>, words array<string>"),
+        _blocks(buckets),
+        f"block long, ids array<{kind}>, ends array<long>, places array<int>, words array<array<string>>"),
         "word-blocks", "block")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    found = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode_words, "block long, place int, found array<int>").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("place", "found")))["found"].alias("found"))
+    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where(F.size("words") > 0)
+    found = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        encode_words, "block long, bucket int, counts binary, found binary").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "counts", "found"))).alias("found")).select(
+        "block", "found.counts", "found.found")
     return blocks.drop("words").join(found, "block", "left").mapInArrow(_in_order, f"id {kind}, token_ids array<int>") \
         .withColumnRenamed("id", id_col)
 

@@ -45,7 +45,7 @@ def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
     path = new_run_dir(spark, name)
     table = path.rsplit("/", 1)[-1].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table, format="parquet")
+    df.write.bucketBy(buckets, key).options(path=path, compression="zstd").saveAsTable(table, format="parquet")
     return spark.table(table)
 
 
