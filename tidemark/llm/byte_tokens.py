@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -85,20 +86,21 @@ def _blocks(buckets: int):
         block = TaskContext.get().partitionId() << ROW_BITS
         for batch in batches:
             for part in _parts(batch, pc.binary_length(batch.column(1))):
-                found = pa.chunked_array([pa.array(WORD.findall(text.as_py() or ""), pa.string())
-                                          for text in part.column(1)])
-                ends = np.cumsum([len(words) for words in found.chunks])
-                found = found.dictionary_encode().unify_dictionaries().combine_chunks()
-                bucket = np.array([crc32(word.encode()) % buckets for word in found.dictionary.to_pylist()], np.int64)
+                known = defaultdict()
+                known.default_factory = known.__len__       # a new word gets the next number
+                found = [np.fromiter(map(known.__getitem__, WORD.findall(text.as_py() or "")), np.int32)
+                         for text in part.column(1)]
+                ends = np.cumsum([len(numbers) for numbers in found])
+                bucket = np.array([crc32(word.encode()) % buckets for word in known], np.int64)
                 order = np.argsort(bucket, kind="stable")
                 place = np.empty(len(order), np.int32)
                 place[order] = np.arange(len(order))
                 words = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32()),
-                    found.dictionary.take(pa.array(order)))
+                    pa.array(list(known), pa.string()).take(pa.array(order)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), *map(_list_of, (part.column(0), pa.array(ends, pa.int64()),
-                                                        pa.array(place[found.indices.to_numpy()]), words))],
+                                                        pa.array(place[np.concatenate(found)]), words))],
                     ["block", "ids", "ends", "places", "words"])
                 block += 1
     return run
