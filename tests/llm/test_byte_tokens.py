@@ -1,5 +1,9 @@
 """Byte-level tokens against whole-text encoding, and back to the same bytes."""
 
+from zlib import compress
+
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from tests.llm.conftest import by_id
@@ -42,3 +46,24 @@ def test_unknown_and_missing_ids(spark):
 def test_empty_table(corpus):
     ranks = byte_tokens.read_ranks()
     assert byte_tokens.decode(byte_tokens.encode(corpus([]), ranks), ranks).count() == 0
+
+
+def test_a_block_is_put_together_in_short_runs(monkeypatch):
+    monkeypatch.setattr(byte_tokens, "RUN", 10)
+    # 40 documents of 3 words; the block's two words have the ids 7 and 8, 9.
+    def packed(*numbers):
+        return byte_tokens._packed(np.array(numbers))
+    block = pa.RecordBatch.from_pydict({
+        "ids": [list(range(40))], "ends": [list(range(3, 121, 3))], "places": [packed(*[0, 1, 0] * 40)],
+        "counts": [[compress(packed(1, 2))]], "found": [[compress(packed(7, 8, 9))]]})
+    runs = list(byte_tokens._in_order(iter([block])))
+    assert max(len(run) for run in runs) <= 4
+    assert [row for run in runs for row in run.to_pylist()] == [{"id": i, "token_ids": [7, 8, 9, 7]} for i in range(40)]
+
+
+def test_words_are_packed_for_the_way_to_their_encoder(corpus):
+    words = [f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[i // 100]}" for i in range(600)]
+    blocks = corpus([" ".join(words)] * 3).coalesce(1).select("doc_id", "text").mapInArrow(
+        byte_tokens._blocks(4), "block long, ids array<long>, ends array<long>, places binary, words array<binary>")
+    [block] = blocks.collect()
+    assert sum(map(len, block.words)) < len(" ".join(words)) / 2

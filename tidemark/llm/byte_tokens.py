@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,10 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that the vocabulary was made with; white space is the Unicode property.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                      r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
-BLOCK = 16 << 20  # bytes of text in a block; a longer text is a block of its own
-BUCKETS = 8       # of words, for each shuffle partition; a task remembers the words of one bucket at a time
+BLOCK = 8 << 20  # bytes of text in a block; a longer text is a block of its own
+RUN = 1 << 18    # words or ids put together at a time; a longer text is put together on its own
+BUCKETS = 4      # of words, for each shuffle partition; a task remembers the words of one bucket at a time
+END = b"\xff"    # of a packed word; never part of UTF-8
 UNKNOWN = "�".encode()
 
 
@@ -58,11 +60,15 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=token_table(ranks), special_tokens={})
 
 
-def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut where its rows, of the given sizes, fill a block."""
-    filled = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
-    cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
-    return (batch.slice(first, last - first) for first, last in zip([0, *cuts], [*cuts, len(batch)]) if last > first)
+def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """First row and end of each run of rows, cut each time the rows, of the given sizes, fill ``most``."""
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1).tolist()
+    return ((first, last) for first, last in zip([0, *cuts], [*cuts, len(sizes)]) if last > first)
+
+
+def _parts(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    for first, last in _runs(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), most):
+        yield batch.slice(first, last - first)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -70,10 +76,13 @@ def _packed(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
 
 
-def _unpacked(pieces: pa.Array) -> np.ndarray:
-    numbers = [np.ascontiguousarray(np.frombuffer(piece, np.uint8).reshape(4, -1).T).view("<i4").ravel()
-               for piece in pieces.to_pylist()]
-    return np.concatenate([np.empty(0, np.int32), *numbers])
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def _joined(pieces: pa.Array) -> np.ndarray:
+    """The numbers of all compressed ``pieces`` in a row."""
+    return np.concatenate([np.empty(0, np.int32), *(_unpacked(decompress(piece)) for piece in pieces.to_pylist())])
 
 
 def _list_of(column: pa.Array) -> pa.ListArray:
@@ -85,22 +94,27 @@ def _blocks(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << ROW_BITS
         for batch in batches:
-            for part in _parts(batch, pc.binary_length(batch.column(1))):
+            for part in _parts(batch, pc.binary_length(batch.column(1)), BLOCK):
                 known = defaultdict()
                 known.default_factory = known.__len__       # a new word gets the next number
                 found = [np.fromiter(map(known.__getitem__, WORD.findall(text.as_py() or "")), np.int32)
                          for text in part.column(1)]
                 ends = np.cumsum([len(numbers) for numbers in found])
-                bucket = np.array([crc32(word.encode()) % buckets for word in known], np.int64)
-                order = np.argsort(bucket, kind="stable")
+                words = [word.encode() for word in known]
+                words = pa.table({"bucket": pa.array([crc32(word) % buckets for word in words], pa.int32()),
+                                  "word": pa.array(words, pa.binary())})
+                order = pc.sort_indices(words, [("bucket", "ascending"), ("word", "ascending")]).to_numpy()
                 place = np.empty(len(order), np.int32)
                 place[order] = np.arange(len(order))
-                words = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32()),
-                    pa.array(list(known), pa.string()).take(pa.array(order)))
+                words = words.take(order)
+                bounds = np.searchsorted(words["bucket"].to_numpy(), np.arange(buckets + 1))
+                words = words["word"].to_pylist()
+                packed = [compress(END.join(words[first:last])) if last > first else None
+                          for first, last in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), *map(_list_of, (part.column(0), pa.array(ends, pa.int64()),
-                                                        pa.array(place[np.concatenate(found)]), words))],
+                    [pa.array([block]), *map(_list_of, (part.column(0), pa.array(ends, pa.int64()))),
+                     pa.array([_packed(place[np.concatenate(found)])], pa.binary()),
+                     _list_of(pa.array(packed, pa.binary()))],
                     ["block", "ids", "ends", "places", "words"])
                 block += 1
     return run
@@ -117,13 +131,17 @@ def _taken(pieces: pa.Array, places: pa.Array, ends: np.ndarray) -> tuple[pa.Arr
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            ids, ends, places, counts, found = (batch.column(name).slice(row, 1).flatten()
-                                                for name in ("ids", "ends", "places", "counts", "found"))
+            ids, ends, counts, found = (batch.column(name).slice(row, 1).flatten()
+                                        for name in ("ids", "ends", "counts", "found"))
             of_words = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(_unpacked(counts))), pa.int32()), pa.array(_unpacked(found)))
-            taken, bounds = _taken(of_words, places, ends.to_numpy())
-            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, taken.flatten())],
-                                             ["id", "token_ids"])
+                pa.array(np.append(0, np.cumsum(_joined(counts))), pa.int32()), pa.array(_joined(found)))
+            places, bounds = _unpacked(batch.column("places")[row].as_py()), np.append(0, ends.to_numpy())
+            for first, last in _runs(np.diff(bounds), RUN):
+                start, end = bounds[first], bounds[last]
+                taken, cuts = _taken(of_words, pa.array(places[start:end]), bounds[first + 1:last + 1] - start)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(first, last - first), pa.ListArray.from_arrays(cuts, taken.flatten())],
+                    ["id", "token_ids"])
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,13 +157,13 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
             for bucket, words in zip(batch.column(1).to_pylist(), batch.column(2)):
                 if bucket != last:
                     last, known = bucket, {}
-                words = words.as_py()
+                words = decompress(words.as_py()).split(END)
                 for word in words:
                     if word not in known:
-                        known[word] = encoding.encode_ordinary(word)
+                        known[word] = encoding.encode_ordinary(word.decode())
                 ids = [known[word] for word in words]
-                counts.append(_packed(np.array(list(map(len, ids)))))
-                found.append(_packed(np.fromiter(chain.from_iterable(ids), np.int32)))
+                counts.append(compress(_packed(np.array(list(map(len, ids))))))
+                found.append(compress(_packed(np.fromiter(chain.from_iterable(ids), np.int32))))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(counts, pa.binary()), pa.array(found, pa.binary())],
                 ["block", "bucket", "counts", "found"])
@@ -154,9 +172,9 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = bucketed(docs.select(id_col, text_col).mapInArrow(
         _blocks(buckets),
-        f"block long, ids array<{kind}>, ends array<long>, places array<int>, words array<array<string>>"),
+        f"block long, ids array<{kind}>, ends array<long>, places binary, words array<binary>"),
         "word-blocks", "block")
-    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where(F.size("words") > 0)
+    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where("words IS NOT NULL")
     found = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         encode_words, "block long, bucket int, counts binary, found binary").groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("bucket", "counts", "found"))).alias("found")).select(
@@ -176,7 +194,7 @@ def decode(tokens: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: str
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, pc.list_value_length(batch.column(1))):
+            for part in _parts(batch, pc.list_value_length(batch.column(1)), RUN):
                 ids, ends = part.column(1).flatten(), np.cumsum(pc.list_value_length(part.column(1)).to_numpy())
                 places = np.minimum(ids.to_numpy().view(np.uint32), len(table) - 1)
                 taken, bounds = _taken(table, pa.array(places), ends)
