@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import path_exists
+from tidemark.session import path_exists, remove_path
 
 
 class StoredTable:
@@ -14,11 +14,13 @@ class StoredTable:
 
     A version counts once all of its files are written, so a job that fails half-way changes
     nothing, and a query that still reads the version before goes on undisturbed. One job at
-    a time may write. Old versions stay until the owner of the folder removes them.
+    a time may write. Old versions stay until the owner of the folder removes them; with
+    ``keep``, only the last ``keep`` of those that this object has written stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._keep, self._written = keep, []
 
     def _versions(self) -> list[int]:
         if not path_exists(self.spark, self.path):
@@ -39,4 +41,7 @@ class StoredTable:
         """Make ``rows``, which may be computed from the current version, the next one."""
         version = max(self._versions(), default=0) + 1
         rows.write.parquet(f"{self.path}/version-{version}")
+        self._written.append(version)
+        while self._keep and len(self._written) > self._keep:
+            remove_path(self.spark, f"{self.path}/version-{self._written.pop(0)}")
         return self.current()
