@@ -6,9 +6,9 @@ import itertools
 
 import pytest
 
-from tests.test_streams import ORDERS, source, write_batches
+from tests.test_streams import ORDERS, WORDS, source, totals, write_batches
 from tidemark.streaming import jobs
-from tidemark.streaming.stored_sinks import KEPT_VERSIONS, StoredUpsert
+from tidemark.streaming.stored_sinks import KEPT_VERSIONS, StoredKeys, StoredUpsert
 
 
 @pytest.fixture
@@ -51,3 +51,28 @@ def test_failed_batch_changes_neither_orders_nor_offsets(spark, tmp_path):
         sink.write_batch(bad, spark.createDataFrame([("t", 0, 6)], ends), "a", "g")
     assert amounts(sink.rows()) == {"o1": 2.0}
     assert [tuple(r) for r in sink.starts("a", "g").collect()] == [("t", 0, 2)]
+
+
+def test_keyed_totals_need_no_database(spark, tables, no_database):
+    d = tables(broker_records=[r for batch in WORDS for r in batch])
+    assert totals(jobs.stream_word_totals_keyed(spark, d)) == {"a": 2, "b": 2, "c": 1}
+
+
+def test_stored_keys_hold_absolute_values(spark, tmp_path):
+    folder, path = write_batches(spark, str(tmp_path / "in"), WORDS), str(tmp_path / "store")
+    store = StoredKeys(spark, path, "app:grp_b")
+    jobs.word_totals_keyed(source(spark, folder), store, str(tmp_path / "ck")).awaitTermination()
+
+    def held(keys, kind):
+        return sorted((r.name, r.part, r.value) for r in keys.entries(kind).collect())
+
+    words, offsets = [("a", 0, 2), ("b", 0, 2), ("c", 0, 1)], [("word_lines", 0, 2)]
+    assert (held(store, "word"), held(store, "offset")) == (words, offsets)
+    store.put(store.entries("word").select("kind", "name", "part", "value"))
+    assert held(store, "word") == words
+    # A total may be corrected downwards, an offset may not go back, and namespaces are apart.
+    changes = spark.createDataFrame([("word", "a", 0, 1), ("offset", "word_lines", 0, 1)], jobs.KEYED_VALUES)
+    StoredKeys(spark, path, "other").put(changes)
+    assert (held(store, "word"), held(store, "offset")) == (words, offsets)
+    store.put(changes)
+    assert (held(store, "word"), held(store, "offset")) == ([("a", 0, 1), *words[1:]], offsets)

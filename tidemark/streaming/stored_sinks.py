@@ -43,3 +43,28 @@ class StoredUpsert:
 
     def rows(self) -> DataFrame:
         return self.table.current().where("oid is not null").select(*self.ROW)
+
+
+class StoredKeys:
+    """A keyed store of absolute values: (namespace, kind, name, part) -> value.
+
+    Writes replace values, so a replayed batch is harmless; values of kind 'offset' only grow.
+    """
+
+    KEY = ["namespace", "kind", "name", "part"]
+    SCHEMA = "namespace string, kind string, name string, part int, value bigint"
+
+    def __init__(self, spark: SparkSession, path: str, namespace: str):
+        self.namespace = namespace
+        self.table = StoredTable(spark, path, self.SCHEMA, keep=KEPT_VERSIONS)
+
+    def put(self, entries: DataFrame) -> None:
+        """Write (kind, name, part, value) entries, replacing stored values."""
+        new = entries.select(F.lit(self.namespace), "kind", "name", F.col("part").cast("int"),
+                             F.col("value").cast("bigint"), F.lit(True))
+        both = self.table.current().select(*self.KEY, "value", F.lit(False).alias("new")).union(new)
+        value = F.when(F.col("kind") == "offset", F.max("value")).otherwise(F.max_by("value", "new"))
+        self.table.replace(both.groupBy(*self.KEY).agg(value.alias("value")))
+
+    def entries(self, kind: str) -> DataFrame:
+        return self.table.current().where((F.col("namespace") == self.namespace) & (F.col("kind") == kind))
