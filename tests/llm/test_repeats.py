@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import by_id
@@ -58,5 +59,37 @@ def test_matches_brute_force(corpus, monkeypatch, group):
         assert (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) == expected, i
 
 
+def test_anchors_do_not_depend_on_other_documents(monkeypatch):
+    class Coarse(repeats.Stretches):
+        """Tells pieces apart by eight bits only, so that many are equal in the others."""
+
+        def hashes(self, starts, ends):
+            found = super().hashes(starts, ends)
+            return found & np.uint64(0x1FE00) if (ends - starts == repeats.PIECE).all() else found
+
+    monkeypatch.setattr(repeats, "Stretches", Coarse)
+    draw = random.Random(7)
+    text, other = ("".join(draw.choices("abcdefgh", k=n)) for n in (400, 200_000))
+
+    def core(*texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+        found = next(repeats._stretches([batch]))
+        return found["core"].to_pylist()[0]
+
+    assert core(text) == core(text, other)
+
+
+def test_query_returns_the_text_left(spark, tmp_path):
+    draw = random.Random(8)
+    noise = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    shared = noise(450)
+    # The repeat begins within a character: é and ũ share their last byte.
+    rows = [(1, "one é" + shared + "X end"), (2, "two ũ" + shared + "Y"), (3, "alone"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(repeats.remove_repeated_passages(spark, str(tmp_path)), "doc_id")
+    assert {i: row.text for i, row in found.items()} == {
+        1: "one \ufffdX end", 2: "two \ufffdY", 3: "alone", 4: ""}
+
+
 def test_empty_table(corpus):
     assert repeats.remove_repeats(corpus([])).count() == 0
