stream_daily_top_words: make the first lists without reading the counts back

Symptom: Each batch wrote its word counts by day, then read them all back and shuffled them again to make the daily lists.
Evidence: Of 2.49 million rows read, 0.91 million were counts that the same batch had just written, read from a folder for each of 366 days.
Fix: A batch keeps its counts until its lists are made. The first batch makes them from these alone; later ones read only what earlier batches stored for the same days. Record keys, which the job doesn't use, are no longer read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 409 -> 475 s, shuffle 1.20 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.46 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 151 -> 68 MB; at 6 GB of input CPU 1460 -> 1045 s, shuffle 6.76 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 22.64 -> 14.85 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 84 MB; with hot keys, at 1 GB of input CPU 558 -> 510 s, shuffle 1.20 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.46 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 151 -> 68 MB.

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.dates import utc_day
 from tidemark.functions.text import space_tokens
 from tidemark.operators.ranking import top_n_per_group
+from tidemark.operators.records import RECORD_KEY
 from tidemark.plans.orders import (ORDER_GEO_ENRICH_SQL, exact_money_sum, located_orders_from, order_lines_table,
                                    parse_order_lines, regions_table)
 from tidemark.plans.records import ORDER_TOPIC, WORD_TOPIC
@@ -113,17 +114,26 @@ def daily_top_words(records: DataFrame, out_dir: str, checkpoint: str, n: int =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         words = batch.select(utc_day("ts").alias("day"), F.explode(space_tokens("value")).alias("word"))
-        (words.groupBy("day", "word").agg(F.count("*").alias("counts")).hint("rebalance", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{counts}/batch_id={batch_id}"))
+        new = words.groupBy("day", "word").agg(F.count("*").alias("counts")).persist()
+        try:
+            new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{counts}/batch_id={batch_id}")
+            top_n_per_group(day_totals(new.where("day is not null"), batch_id), ["day"],
+                            [F.col("counts").desc(), F.col("word").asc()], n) \
+                .write.mode("overwrite").parquet(f"{top}/batch_id={batch_id}")
+        finally:
+            new.unpersist()
+
+    def day_totals(new: DataFrame, batch_id: int) -> DataFrame:
+        if not batch_id:
+            return new
         # The days of a batch are few, and named in the filter they keep all others from being read.
-        days = [row.day for row in batch.select(utc_day("ts").alias("day")).distinct().collect()]
+        days = [row.day for row in new.select("day").distinct().collect()]
         stored = spark.read.schema(DAY_COUNTS + ", batch_id long").option("basePath", counts).parquet(f"{counts}/*")
-        totals = stored.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id)) \
-            .groupBy("day", "word").agg(F.sum("counts").alias("counts"))
-        top_n_per_group(totals, ["day"], [F.col("counts").desc(), F.col("word").asc()], n) \
-            .write.mode("overwrite").parquet(f"{top}/batch_id={batch_id}")
+        earlier = stored.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select("day", "word", "counts")
+        return earlier.union(new).groupBy("day", "word").agg(F.sum("counts").alias("counts"))
 
-    return each_record_once(topic_records(records, WORD_TOPIC), checkpoint, write, trigger)
+    words_only = topic_records(records, WORD_TOPIC).select(*RECORD_KEY, "value", "ts")
+    return each_record_once(words_only, checkpoint, write, trigger)
 
 
 def current_top_words(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
